@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs on this machine, so a local folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="radiomap-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that every executor can reach"
