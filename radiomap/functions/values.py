@@ -16,14 +16,12 @@ BLANKS = r"^[ \t]+|[ \t]+$"
 
 def strip_blanks(c: Column) -> Column:
     """Remove spaces and tabs around a text value; empty text becomes NULL."""
-    t = F.regexp_replace(c, BLANKS, "")
-    return F.when(t != "", t)
+    return F.nullif(F.regexp_replace(c, BLANKS, ""), F.lit(""))
 
 
 def to_double(c: Column) -> Column:
     """Text (or number) to DOUBLE; NaN and unreadable text give NULL."""
-    d = c.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
 
 
 def to_integral(c: Column, kind: str = "int") -> Column:

@@ -63,6 +63,9 @@ def number_cells(cells: DataFrame, name: str = "geo_id") -> DataFrame:
     turned into running offsets, places the rows one after another.  No task
     ever holds more than one grid row of cells.
     """
+    # The cell table is an aggregate, small next to its input; it is kept so
+    # the row sizes and the numbering read it once.
+    cells = cells.persist()
     sizes = cells.groupBy("iy").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "iy",

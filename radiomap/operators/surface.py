@@ -31,8 +31,8 @@ from radiomap.operators.grid import LAT_RATIO, STEP
 
 # Distance in degrees within which a node on the hull counts as inside it.
 HULL_TOLERANCE = 1e-9
-# Tiles of this many lattice units per side; the first halo has the same width.
-TILE = 16
+# Tiles of this many lattice units per side (latitude steps); the first halo has the same width.
+TILE = 64
 # A tile may triangulate at most this many cells.
 MAX_TILE_POINTS = 200_000
 

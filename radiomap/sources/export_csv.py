@@ -70,19 +70,20 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
     positions = header_positions(lines, required)
     if check:
         check_headers(positions, required)
+    # Lines are split and their fields trimmed before the header join, so the
+    # split runs once per line whatever the later steps reference.
     data = (
         lines.where(F.col("line_no") > 1)
         .select("file_name", "line_no", clean_line(F.col("line")).alias("text"))
         .where(F.col("text") != "")
+        .select("file_name", "line_no", F.transform(csv_fields(F.col("text")), strip_blanks).alias("f"))
     )
     # The header table has one row per file; Spark broadcasts it when its
     # measured size is under the broadcast threshold and shuffles otherwise.
-    joined = data.join(positions, "file_name").select(
-        "file_name", "line_no", csv_fields(F.col("text")).alias("f"), *[f"pos_{n}" for n in required]
-    )
+    joined = data.join(positions, "file_name")
 
     def field(name: str) -> Column:
-        return strip_blanks(F.get(F.col("f"), F.col(f"pos_{name}") - 1))
+        return F.get(F.col("f"), F.col(f"pos_{name}") - 1)
 
     return joined.select(
         "file_name",
