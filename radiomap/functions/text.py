@@ -27,7 +27,20 @@ def with_decimal_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     ``-33.5``, ``0.00001``.  The work is split over a few projections so each
     generated function stays small.
     """
-    step1 = df.withColumns({f"_sci_{o}": shortest_scientific(F.col(i)) for o, i in columns.items()})
+    # Fast path: the JVM's own text of the double, when it has no exponent and
+    # no shorter text reads back.  Only the other rows search for the
+    # shortest text digit by digit.
+    step0 = df.withColumns({f"_jv_{o}": F.col(i).cast("string") for o, i in columns.items()})
+    fast = {}
+    for o, i in columns.items():
+        jv = F.col(f"_jv_{o}")
+        digits = F.length(F.regexp_replace(F.regexp_replace(jv, r"[-.]", ""), r"^0+|0+$", ""))
+        shorter = F.printf(F.concat(F.lit("%."), F.greatest(digits - 2, F.lit(0)).cast("string"), F.lit("e")), F.col(i))
+        fast[f"_fast_{o}"] = ~jv.contains("E") & ((digits <= 1) | (shorter.try_cast("double") != F.col(i)))
+    step0 = step0.withColumns(fast)
+    step1 = step0.withColumns(
+        {f"_sci_{o}": F.when(~F.col(f"_fast_{o}"), shortest_scientific(F.col(i))) for o, i in columns.items()}
+    )
     parts = {}
     for o in columns:
         s = F.col(f"_sci_{o}")
@@ -46,6 +59,7 @@ def with_decimal_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
             F.when(frac == "", F.lit("0")).otherwise(frac),
         )
         negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), d)
-        out[o] = F.when(F.col(i).isNotNull(), F.concat(F.col(f"_sgn_{o}"), F.when(e >= 0, positive).otherwise(negative)))
-    helpers = [f"_{k}_{o}" for o in columns for k in ("sci", "sgn", "dig", "exp")]
+        slow = F.concat(F.col(f"_sgn_{o}"), F.when(e >= 0, positive).otherwise(negative))
+        out[o] = F.when(F.col(i).isNull(), F.lit(None)).when(F.col(f"_fast_{o}"), F.col(f"_jv_{o}")).otherwise(slow)
+    helpers = [f"_{k}_{o}" for o in columns for k in ("jv", "fast", "sci", "sgn", "dig", "exp")]
     return step2.withColumns(out).drop(*helpers)

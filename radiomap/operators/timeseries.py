@@ -34,7 +34,8 @@ def scan_range(records: DataFrame, now: dt.datetime, lookback: dt.timedelta = dt
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(["record_id"])
+    """One row per ``record_id``; copies are identical rows, so ``distinct`` hashes them away."""
+    return records.distinct()
 
 
 def select_fields(records: DataFrame) -> DataFrame:

@@ -77,9 +77,10 @@ def uplink_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings as line-protocol text files; return the lines."""
-    lines = line_protocol(uplink_readings(spark, data_dir), STORE_KEY)
     path = run_folder(spark, "line-protocol")
-    lines.select("line").write.text(path)
+    line_protocol(uplink_readings(spark, data_dir), STORE_KEY).write.parquet(f"{path}/_lines")
+    lines = spark.read.parquet(f"{path}/_lines")
+    lines.select("line").write.text(f"{path}/text")
     return lines
 
 

@@ -22,13 +22,22 @@ STORE_KEY = ["partition", "offset"]
 TRIGGER = "5 seconds"
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per message key ``(topic, partition, offset)``.
+
+    The shuffle moves each row once, by its key; payloads are carried along
+    rather than hashed.
+    """
+    return messages.dropDuplicates(MESSAGE_KEY)
+
+
 def classify_log(messages: DataFrame) -> DataFrame:
     """Distinct messages of the log, each with its reading fields or reject reason.
 
     Time comes from the message's own timestamp, so a replay stamps the
     same time again.
     """
-    return classify_uplinks(messages.dropDuplicates(MESSAGE_KEY), F.col("timestamp"))
+    return classify_uplinks(distinct_messages(messages), F.col("timestamp"))
 
 
 def ingest_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str, stats: str | None = None) -> None:
