@@ -290,7 +290,7 @@ def jet_color(level: Column) -> Column:
 
 def band_features(pieces: DataFrame, present: DataFrame, bands: Bands) -> DataFrame:
     """One MultiPolygon per present band: ``(id, title, fill, lower, upper, coordinates)``."""
-    polys = pieces.groupBy("band").agg(F.collect_list(F.array(F.col("ring"))).alias("coordinates"))
+    polys = dissolve(pieces)
     span = max(bands.count - 1, 1)
     info = band_values(present).join(present.select("id", "band"), "id")
     return info.join(polys, "band").select(
@@ -308,3 +308,73 @@ def band_feature_json(features: DataFrame) -> Column:
             F.struct(F.lit("MultiPolygon").alias("type"), F.col("coordinates").alias("coordinates")).alias("geometry"),
         )
     )
+
+
+def _ring_area(ring: list[list[float]]) -> float:
+    return 0.5 * sum(ring[k][0] * ring[k + 1][1] - ring[k + 1][0] * ring[k][1] for k in range(len(ring) - 1))
+
+
+def _contains(ring: list[list[float]], pt: list[float]) -> bool:
+    x, y = pt
+    inside = False
+    for k in range(len(ring) - 1):
+        (x1, y1), (x2, y2) = ring[k], ring[k + 1]
+        if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+            inside = not inside
+    return inside
+
+
+def _chain(edges: list[tuple[tuple[float, float], tuple[float, float]]]) -> list[list[list[float]]]:
+    """Chain directed boundary edges into closed rings."""
+    outgoing: dict[tuple[float, float], list[tuple[float, float]]] = {}
+    for a, b in edges:
+        outgoing.setdefault(a, []).append(b)
+    rings = []
+    for start in sorted(outgoing):
+        while outgoing.get(start):
+            ring = [start]
+            cur = outgoing[start].pop()
+            while cur != start and outgoing.get(cur):
+                ring.append(cur)
+                cur = outgoing[cur].pop()
+            if cur == start and len(ring) >= 3:
+                rings.append([list(p) for p in ring] + [list(start)])
+    return rings
+
+
+def dissolve(pieces: DataFrame) -> DataFrame:
+    """Merge each band's pieces into polygons with holes: ``(band, coordinates)``.
+
+    Edges shared by two pieces of a band cancel (they run in opposite
+    directions); this is a group-by on the undirected edge.  The remaining
+    boundary edges of each band, whose number is bounded by the mesh, are
+    chained into rings in one task per band; clockwise rings become holes of
+    the smallest shell that contains them.
+    """
+    seg = pieces.select(
+        "band",
+        F.explode(F.arrays_zip(
+            F.slice("ring", 1, F.size("ring") - 1).alias("a"), F.slice("ring", 2, F.size("ring") - 1).alias("b")
+        )).alias("e"),
+    ).select("band", F.col("e.a").alias("a"), F.col("e.b").alias("b"))
+    counted = seg.groupBy("band", F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi")).agg(
+        F.count(F.lit(1)).alias("n"), F.first("a").alias("a"), F.first("b").alias("b")
+    )
+    boundary = counted.where(F.col("n") == 1).select("band", "a", "b")
+
+    def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
+        band = int(pdf["band"].iloc[0])
+        edges = [((float(a[0]), float(a[1])), (float(b[0]), float(b[1]))) for a, b in zip(pdf["a"], pdf["b"])]
+        rings = [r for r in _chain(edges) if abs(_ring_area(r)) > 1e-12]
+        shells = [r for r in rings if _ring_area(r) > 0]
+        holes = [r for r in rings if _ring_area(r) < 0]
+        polygons = [[s] for s in shells]
+        for h in holes:
+            owners = [k for k, s in enumerate(shells) if _contains(s, h[0])]
+            if owners:
+                best = min(owners, key=lambda k: _ring_area(shells[k]))
+                polygons[best].append(h)
+        return pd.DataFrame({"band": [band], "coordinates": [polygons]})
+
+    schema = "band int, coordinates array<array<array<array<double>>>>"
+    return boundary.groupBy("band").applyInPandas(assemble, schema)

@@ -120,3 +120,16 @@ def test_areas_sum_to_filled_quads(spark, sf001):
     quads = ct.quads(s).collect()
     filled = sum(abs((q["se_x"] - q["sw_x"]) * (q["nw_y"] - q["sw_y"])) for q in quads)
     assert abs(total - filled) < 1e-12 + 1e-9 * filled
+
+
+def test_dissolved_hole(spark):
+    r = raster(spark, [[-100, -100, -100], [-100, -80, -100], [-100, -100, -100]])
+    bands = ct.Bands(first=-10, width=10.0, count=2)
+    present = ct.present_bands(r, bands)
+    feats = {f["lower"]: f["coordinates"] for f in ct.band_features(ct.band_pieces(r, bands), present, bands).collect()}
+    low = feats[-100.0]
+    assert len(low) == 1 and len(low[0]) == 2
+    shell, hole = low[0]
+    assert abs(ct._ring_area(shell) - 4.0) < 1e-9 and abs(ct._ring_area(hole) + 0.75) < 1e-9
+    high = feats[-90.0]
+    assert len(high) == 1 and len(high[0]) == 1 and abs(ct._ring_area(high[0][0]) - 0.75) < 1e-9
