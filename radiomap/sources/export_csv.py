@@ -97,3 +97,24 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
         to_double(field("latitude")).alias("latitude"),
         to_double(field("longitude")).alias("longitude"),
     )
+
+
+def read_csv_lines(spark, path: str) -> "DataFrame":
+    """CSV files under ``path`` as export lines ``(file_name, line_no, line)``.
+
+    Each file is read whole by one task (``wholetext``) and split into
+    numbered lines there, so line numbers follow the file; the files
+    themselves are spread over the cluster.  One export file must fit in a
+    task's memory.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value")
+    )
+    return files.select(
+        "file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("_k", "line")
+    ).select("file_name", (F.col("_k") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_readings_csv(spark, path: str, required=REQUIRED_COLUMNS) -> "DataFrame":
+    """Typed readings from CSV export files on disk, found by header name."""
+    return load_export_readings(read_csv_lines(spark, path), required)

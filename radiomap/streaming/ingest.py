@@ -70,3 +70,18 @@ def run_ingest(
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def run_archive(messages: DataFrame, path: str, checkpoint: str, trigger: str = TRIGGER,
+                available_now: bool = False) -> StreamingQuery:
+    """Append the raw text of every record, one per line, to text files under ``path``.
+
+    The file sink commits each micro-batch exactly once through its own log,
+    so a restart on the same checkpoint writes nothing twice.
+    """
+    from radiomap.functions.values import utf8_text
+
+    lines = messages.where(F.col("value").isNotNull()).select(utf8_text(F.col("value")).alias("value"))
+    writer = lines.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()

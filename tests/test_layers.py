@@ -74,3 +74,27 @@ def test_numbering_does_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_csv_files_on_disk(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(EXPORT))
+    from radiomap.sources.export_csv import read_readings_csv
+
+    got = {r["line_no"]: r for r in read_readings_csv(spark, folder).collect()}
+    assert len(got) == 9 and got[3]["gateway_id"] == "gw-b" and got[4]["id"] is None
+
+
+def test_archive_stream(spark, sf001, scratch):
+    from radiomap.sources.messages import read_message_stream
+    from radiomap.streaming.ingest import run_archive
+
+    stream = read_message_stream(spark, sf001, "coverage.uplinks", options={"pathGlobFilter": "uplink_log.parquet"})
+    q = run_archive(stream, f"{scratch}/archive", f"{scratch}/archive-cp", available_now=True)
+    q.awaitTermination()
+    n = spark.read.parquet(f"{sf001}/uplink_log.parquet").where("topic = 'coverage.uplinks' AND value IS NOT NULL").count()
+    assert spark.read.text(f"{scratch}/archive").count() == n
