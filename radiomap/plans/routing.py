@@ -28,7 +28,7 @@ def _route_stream(spark: SparkSession, data_dir: str, folder: str) -> str:
     n_rules = rules.count()
     schema = read_table(spark, data_dir, "mqtt_inbox").schema
     inbox = spark.readStream.schema(schema).option("pathGlobFilter", "mqtt_inbox.parquet").parquet(data_dir)
-    routed = routing.route(inbox.select("msg_id", "topic", "payload"), rules, n_rules=n_rules)
+    routed = routing.route(inbox.select("msg_id", "topic", "payload", "arrived_at"), rules, n_rules=n_rules)
     sink = f"{folder}/topics"
     query = (
         routed.writeStream.format("parquet").partitionBy("topic")
@@ -49,8 +49,7 @@ def route_then_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the inbox, then ingest what reached the uplink topic into readings and rejects."""
     folder = run_folder(spark, "route-ingest")
     sink = _route_stream(spark, data_dir, folder)
-    arrived = read_table(spark, data_dir, "mqtt_inbox").select("msg_id", "arrived_at")
-    routed = spark.read.parquet(sink).where(F.col("topic") == UPLINK_TOPIC).join(arrived, "msg_id")
+    routed = spark.read.parquet(sink).where(F.col("topic") == UPLINK_TOPIC)
     classified = classify_uplinks(routed, F.col("arrived_at")).cache()
     append_new(with_date(accepted(classified, ROUTED_KEY)), f"{folder}/readings", ROUTED_KEY)
     append_new(with_date(rejected(classified, ROUTED_KEY, ("arrived_at",)), "arrived_at"), f"{folder}/rejects", ROUTED_KEY)

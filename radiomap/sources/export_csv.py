@@ -51,14 +51,42 @@ def header_positions(lines: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     )
 
 
-def check_headers(positions: DataFrame, required=REQUIRED_COLUMNS) -> None:
-    """Fail before any reading is produced if a file lacks a required column."""
-    missing = F.concat_ws(
-        ",", *[F.when(F.col(f"pos_{n}") == 0, F.lit(n)) for n in required]
-    )
-    bad = positions.select("file_name", missing.alias("missing")).where(F.col("missing") != "").limit(1).collect()
-    if bad:
-        raise ValueError(f"export file {bad[0]['file_name']!r} lacks required column(s): {bad[0]['missing']}")
+# Header tables up to this many files are broadcast to the line scan; larger
+# ones are joined by a shuffle with the lines of each file spread over salts.
+BROADCAST_FILES = 1_000_000
+SALTS = 64
+
+
+def check_headers(positions: DataFrame, required=REQUIRED_COLUMNS) -> int:
+    """Fail before any reading is produced if a file lacks a required column.
+
+    Returns the number of files, which decides how headers meet the lines.
+    """
+    missing = F.concat_ws(",", *[F.when(F.col(f"pos_{n}") == 0, F.lit(n)) for n in required])
+    summary = positions.select("file_name", missing.alias("missing")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.min_by("file_name", F.when(F.col("missing") != "", F.col("file_name"))).alias("bad_file"),
+        F.min_by("missing", F.when(F.col("missing") != "", F.col("file_name"))).alias("bad_columns"),
+    ).first()
+    if summary["bad_file"] is not None:
+        raise ValueError(f"export file {summary['bad_file']!r} lacks required column(s): {summary['bad_columns']}")
+    return summary["files"]
+
+
+def join_headers(data: DataFrame, positions: DataFrame, n_files: int | None) -> DataFrame:
+    """Attach each line's header positions.
+
+    A file can hold a large share of all lines, so a plain shuffle join on
+    the file name could send one file to one task.  Up to
+    :data:`BROADCAST_FILES` files the header table is broadcast; beyond that
+    every header row is copied to :data:`SALTS` salts and each line takes the
+    salt of its line number, spreading a large file over many tasks.
+    """
+    if n_files is not None and n_files <= BROADCAST_FILES:
+        return data.join(F.broadcast(positions), "file_name")
+    salted = positions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    lines = data.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(SALTS)))
+    return lines.join(salted, ["file_name", "_salt"]).drop("_salt")
 
 
 def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: bool = True) -> DataFrame:
@@ -68,8 +96,7 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
     rssi INT, frequency DOUBLE (MHz, from freq), latitude, longitude``.
     """
     positions = header_positions(lines, required)
-    if check:
-        check_headers(positions, required)
+    n_files = check_headers(positions, required) if check else None
     # Lines are split and their fields trimmed before the header join, so the
     # split runs once per line whatever the later steps reference.
     data = (
@@ -78,9 +105,7 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
         .where(F.col("text") != "")
         .select("file_name", "line_no", F.transform(csv_fields(F.col("text")), strip_blanks).alias("f"))
     )
-    # The header table has one row per file; Spark broadcasts it when its
-    # measured size is under the broadcast threshold and shuffles otherwise.
-    joined = data.join(positions, "file_name")
+    joined = join_headers(data, positions, n_files)
 
     def field(name: str) -> Column:
         return F.get(F.col("f"), F.col(f"pos_{name}") - 1)
