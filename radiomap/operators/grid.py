@@ -172,7 +172,9 @@ def cell_matrix(indexed: DataFrame, value: str = "rssi", max_width: int = 100_00
     equi-join on ``(iy, ix)``.
     """
     valued = indexed.where(F.col(value).isNotNull())
-    means = valued.groupBy("iy", "ix").agg(F.avg(value).alias(value))
+    # The cell means are small next to the readings; they are kept for the
+    # axis and for the matrix itself.
+    means = valued.groupBy("iy", "ix").agg(F.avg(value).alias(value)).persist()
     cols = sorted(r["ix"] for r in means.select("ix").distinct().collect())
     if len(cols) > max_width:
         raise ValueError(f"cell matrix would have {len(cols)} columns, more than {max_width}")

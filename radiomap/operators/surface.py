@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from radiomap.operators.delaunay import barycentric, circumcircle, triangulate
 from radiomap.operators.grid import LAT_RATIO, STEP
+from radiomap.session import cut_lineage
 
 # Distance in degrees within which a node on the hull counts as inside it.
 HULL_TOLERANCE = 1e-9
@@ -136,7 +137,7 @@ def interpolate(cells: DataFrame, mesh: DataFrame, value: str = "rssi", step: fl
     ).cache()
     hull = hull_of_cells(points)
     if len(hull) < 3:
-        return mesh.select("j", "i", "y", "x", F.lit(None).cast("double").alias("z"))
+        return cut_lineage(mesh.select("j", "i", "y", "x", F.lit(None).cast("double").alias("z")))
 
     eps = 1e-9
     gx, gy = F.col("x") / F.lit(step), F.col("y") / F.lit(unit)
@@ -159,11 +160,12 @@ def interpolate(cells: DataFrame, mesh: DataFrame, value: str = "rssi", step: fl
         *[F.max(F.when(F.col("c") == c, F.col("z"))).alias(c) for c in ("sw", "se", "nw", "ne")]
     )
     valued = located.join(found, ["j", "i"], "left").withColumn("z", F.when(F.col("in_hull"), _rectangle_value()))
-    valued = valued.cache()
+    # The mesh is small and read several times below; materialise it once.
+    valued = cut_lineage(valued)
     done = valued.where(~F.col("in_hull") | F.col("z").isNotNull()).select("j", "i", "y", "x", "z")
     pending = valued.where(F.col("in_hull") & F.col("z").isNull()).select("j", "i", "y", "x")
     if pending.limit(1).count() == 0:
-        return done
+        return cut_lineage(done)
 
     bounds = points.agg(F.min("iy"), F.max("iy"), F.min("ix"), F.max("ix")).first()
     extent = (ratio * bounds[2], ratio * bounds[3], bounds[0], bounds[1])
@@ -171,8 +173,7 @@ def interpolate(cells: DataFrame, mesh: DataFrame, value: str = "rssi", step: fl
     halo = tile
     while True:
         last = (halo >= max(extent[1] - extent[0], extent[3] - extent[2]) + 2 * tile)
-        solved = _solve_gaps(spark, points, pending, unit, ratio, tile, halo, extent, last)
-        solved = solved.cache()
+        solved = cut_lineage(_solve_gaps(spark, points, pending, unit, ratio, tile, halo, extent, last))
         results.append(solved.where(F.col("ok")).select("j", "i", "y", "x", "z"))
         pending = solved.where(~F.col("ok")).select("j", "i", "y", "x")
         if last or pending.limit(1).count() == 0:
@@ -181,7 +182,7 @@ def interpolate(cells: DataFrame, mesh: DataFrame, value: str = "rssi", step: fl
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out
+    return cut_lineage(out)
 
 
 def _solve_gaps(spark, points: DataFrame, pending: DataFrame, unit: float, ratio: int, tile: int, halo: int,

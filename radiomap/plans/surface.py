@@ -24,7 +24,7 @@ def regular_mesh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surface_of(cells: DataFrame) -> DataFrame:
     """The interpolated surface over the mesh of these cells, computed once."""
-    return interpolate(cells, mesh_over(grid.grid_extent(cells), MESH, MESH)).cache()
+    return interpolate(cells, mesh_over(grid.grid_extent(cells), MESH, MESH))
 
 
 def interpolate_surface(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs, inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/radiomap-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    Used for small intermediate tables that later steps read many times; a
+    lost executor then re-reads the checkpoint instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
