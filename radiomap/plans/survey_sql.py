@@ -182,3 +182,14 @@ CELL_CHOROPLETH = (
    [lon_mod + 0.0075::DOUBLE, lat_mod + 0.00375::DOUBLE]] AS coordinates, rssi
 FROM coverage"""
 )
+
+REGULAR_MESH = (
+    "WITH " + EXPORT_READINGS + """,
+  extent AS (SELECT min(lat_mod) AS lat_min, max(lat_mod) AS lat_max, min(lon_mod) AS lon_min,
+                    max(lon_mod) AS lon_max, count(*) AS n FROM coverage)
+SELECT CAST(j AS INTEGER) AS j, CAST(i AS INTEGER) AS i,
+       CASE WHEN j = 19 THEN lat_max ELSE lat_min + j * ((lat_max - lat_min) / 19.0::DOUBLE) END AS y,
+       CASE WHEN i = 19 THEN lon_max ELSE lon_min + i * ((lon_max - lon_min) / 19.0::DOUBLE) END AS x
+FROM extent, range(0, 20) r1(j), range(0, 20) r2(i)
+WHERE n > 0"""
+)

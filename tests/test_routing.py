@@ -33,6 +33,14 @@ def test_malformed_rules_fail_first(spark, text):
         routing.checked_rules(routing.rules_from_text(spark, text))
 
 
+def test_rule_table_matches_reference_sql(spark, sf001):
+    from radiomap.plans import routing_sql
+    from tests.compare import assert_same_rows, rows_of_sql
+
+    got = [r.asDict() for r in routing_jobs.route_rule_table(spark, sf001).collect()]
+    assert_same_rows(got, rows_of_sql(sf001, routing_sql.ROUTE_RULE_TABLE), ["rule_no"])
+
+
 def test_routed_uplinks_match_brute_force(spark, sf001):
     import pyarrow.parquet as pq
 

@@ -24,6 +24,19 @@ CASES = {
     "cell_choropleth": (survey_sql.CELL_CHOROPLETH, ["id"]),
 }
 
+MORE = {
+    "regular_mesh": (survey_sql.REGULAR_MESH, ["j", "i"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_mesh_matches_reference_sql(spark, sf001, name):
+    from radiomap.plans import surface
+
+    sql, key = MORE[name]
+    got = [r.asDict() for r in getattr(surface, name)(spark, sf001).collect()]
+    assert_same_rows(got, rows_of_sql(sf001, sql), key)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
