@@ -66,8 +66,10 @@ def parse_signal_records(messages: DataFrame, payload: str = "payload") -> DataF
 
     def value(name: str, kind: str) -> Column:
         if kind == "timestamp":
-            local = F.try_to_timestamp(rec[name], F.lit(SIGNAL_TIME_FORMAT))
-            return F.to_utc_timestamp(local, SIGNAL_ZONE)
+            # The zone is appended to the text, so the instant does not depend
+            # on the session's time zone.
+            zoned = F.concat(rec[name], F.lit(" " + SIGNAL_ZONE))
+            return F.try_to_timestamp(zoned, F.lit(SIGNAL_TIME_FORMAT + " XXX"))
         return _convert(rec[name], kind)
 
     out = df.withColumns({n: F.when(F.col("_ok"), value(n, k)) for n, k in SIGNAL_FIELDS})

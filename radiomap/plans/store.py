@@ -15,7 +15,7 @@ from radiomap.sources.geojson import write_geojson
 from radiomap.sources.tables import read_table
 
 # End of the survey's store window and the analysis look-back.
-STORE_NOW = dt.datetime(2026, 5, 18, 0, 0, 0)
+STORE_NOW = dt.datetime(2026, 5, 18, 0, 0, 0, tzinfo=dt.timezone.utc)
 LOOKBACK = dt.timedelta(hours=10)
 
 

@@ -26,9 +26,18 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(time) -> "Column":
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def with_date(df: DataFrame, time: str = "time", name: str = "date") -> DataFrame:
     """Add the UTC calendar date of ``time``, the store's partition column."""
-    return df.withColumn(name, F.to_date(F.col(time)))
+    return df.withColumn(name, utc_date(time))
 
 
 def append_new(df: DataFrame, path: str, keys: list[str], partition: str = "date") -> None:
