@@ -97,9 +97,33 @@ def cell_stats(
     )
 
 
+def cell_stats_by_parts(
+    indexed: DataFrame, part: str, position: str, value: str = "rssi", default_gateway: str | None = "Other"
+) -> DataFrame:
+    """:func:`cell_stats` for a row order ``(part, position)`` such as (file, line).
+
+    The rows are first reduced to one row per cell, part and gateway with
+    fixed-width sums, counts and the smallest position: a hash aggregation
+    with a map-side partial step, which sorts nothing.  The first gateway of
+    a cell is then chosen among those few rows.
+    """
+    parts = indexed.groupBy("iy", "ix", part, "gateway_id").agg(
+        F.sum(value).alias("_sum"), F.count(value).alias("_n"), F.count("id").alias("_ids"),
+        F.min(position).alias("_first"),
+    )
+    gateway = F.min_by(F.col("gateway_id"), F.when(F.col("gateway_id").isNotNull(), F.struct(part, "_first")))
+    if default_gateway is not None:
+        gateway = F.coalesce(gateway, F.lit(default_gateway))
+    return parts.groupBy("iy", "ix").agg(
+        (F.sum("_sum") / F.sum("_n")).cast("double").alias(value),
+        gateway.alias("gateway_id"),
+        F.sum("_ids").cast("long").alias("sample_size"),
+    )
+
+
 def coverage_grid(
     readings: DataFrame,
-    order: Column,
+    order: Column | tuple[str, str],
     lat=STUDY_LAT,
     lon=STUDY_LON,
     step: float = STEP,
@@ -109,12 +133,16 @@ def coverage_grid(
 ) -> DataFrame:
     """The coverage table: one row per occupied cell of the study area.
 
-    ``order`` gives the row order that decides a cell's first gateway.  With
-    ``more_than`` set, cells with that many samples or fewer are dropped
-    before numbering.
+    ``order`` gives the row order that decides a cell's first gateway: a
+    column, or a pair ``(part, position)`` of column names, which uses the
+    sort-free :func:`cell_stats_by_parts`.  With ``more_than`` set, cells
+    with that many samples or fewer are dropped before numbering.
     """
     indexed = with_grid_index(filter_bbox(readings, lat, lon), step, lat_ratio)
-    cells = cell_stats(indexed, order)
+    if isinstance(order, tuple):
+        cells = cell_stats_by_parts(indexed, *order)
+    else:
+        cells = cell_stats(indexed, order)
     if more_than is not None:
         cells = cells.where(F.col("sample_size") > more_than)
     cells = cells.withColumns(cell_centre(step, lat_ratio, digits))

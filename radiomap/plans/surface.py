@@ -9,7 +9,7 @@ from radiomap.operators import contours as ct
 from radiomap.operators import gateways as gw
 from radiomap.operators import grid, layers
 from radiomap.operators.surface import interpolate, regular_mesh as mesh_over
-from radiomap.plans.survey import cell_collection, coverage_cells, filter_study_area
+from radiomap.plans.survey import EXPORT_ORDER, cell_collection, coverage_cells, filter_study_area
 from radiomap.session import run_folder
 from radiomap.sources.geojson import write_geojson
 
@@ -121,7 +121,7 @@ def export_coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis over the exports; writes every map layer and returns the cells."""
     folder = run_folder(spark, "coverage-map")
     area = filter_study_area(spark, data_dir).cache()
-    cells = grid.coverage_grid(area, F.struct("file_name", "line_no")).cache()
+    cells = grid.coverage_grid(area, EXPORT_ORDER).cache()
     gw.top_gateways(gw.gateway_counts(area), 10).write.parquet(f"{folder}/top_gateways")
     write_geojson(cell_collection(cells), f"{folder}/cells_geojson")
     surface = surface_of(cells)

@@ -19,9 +19,8 @@ from radiomap.sources.geojson import read_geojson, write_geojson
 from radiomap.sources.tables import read_table
 
 
-def export_order():
-    """Row order of an export: files by name, lines by number."""
-    return F.struct("file_name", "line_no")
+# Row order of an export: files by name, lines by number.
+EXPORT_ORDER = ("file_name", "line_no")
 
 
 def load_export_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def snap_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rssi, first gateway and sample size per study-area cell, numbered."""
-    return grid.coverage_grid(load_export_readings(spark, data_dir), export_order())
+    return grid.coverage_grid(load_export_readings(spark, data_dir), EXPORT_ORDER)
 
 
 def dense_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the readings, the study-area readings and the cells."""
     readings = load_export_readings(spark, data_dir)
     area = grid.filter_bbox(readings)
-    cells = grid.coverage_grid(readings, export_order())
+    cells = grid.coverage_grid(readings, EXPORT_ORDER)
 
     def shape(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
