@@ -9,6 +9,8 @@ failure finds its rows already stored and adds nothing.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,16 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 STORE_KEY = ["partition", "offset"]
 TRIGGER = "5 seconds"
 
+# A stopped query's last batch callback may still be running in this process
+# when the query is restarted; commits to one store take turns.
+_COMMIT_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _commit_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _COMMIT_LOCKS.setdefault(path, threading.Lock())
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message key ``(topic, partition, offset)``.
@@ -42,6 +54,11 @@ def classify_log(messages: DataFrame) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str, stats: str | None = None) -> None:
     """Commit one micro-batch: readings and rejects, each written once."""
+    with _commit_lock(store):
+        _commit(batch, epoch_id, store, rejects, stats)
+
+
+def _commit(batch: DataFrame, epoch_id: int, store: str, rejects: str, stats: str | None) -> None:
     classified = classify_log(batch).persist()
     try:
         append_new(with_date(accepted(classified, STORE_KEY)), store, STORE_KEY)

@@ -49,7 +49,7 @@ def test_stream_equals_batch_after_restart(spark, sf001, scratch):
     rejects = spark.read.parquet(f"{scratch}/out/rejects").select("partition", "offset", "reject_reason")
     assert rows(rejects) == rows(uplinks.uplink_rejects(spark, sf001).select("partition", "offset", "reject_reason"))
     stats = spark.read.parquet(f"{scratch}/out/stats")
-    assert stats.count() == 4
+    assert sorted(r["batch_id"] for r in stats.collect()) == [0, 1, 2, 3], stats.collect()
     assert stats.agg(F.sum("records")).first()[0] == spark.read.parquet(source).where(f"topic = '{UPLINK_TOPIC}'").count()
 
 
