@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLANKS = r"^[ \t]+|[ \t]+$"
-
-
 def strip_blanks(c: Column) -> Column:
     """Remove spaces and tabs around a text value; empty text becomes NULL."""
-    return F.nullif(F.regexp_replace(c, BLANKS, ""), F.lit(""))
+    return F.nullif(F.btrim(c, F.lit(" \t")), F.lit(""))
 
 
 def to_double(c: Column) -> Column:

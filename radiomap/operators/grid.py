@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from radiomap.session import cut_lineage
+
 # Study area of the survey: latitude and longitude bounds, both exclusive.
 STUDY_LAT = (46.75, 46.81)
 STUDY_LON = (6.50, 6.71)
@@ -63,9 +65,9 @@ def number_cells(cells: DataFrame, name: str = "geo_id") -> DataFrame:
     turned into running offsets, places the rows one after another.  No task
     ever holds more than one grid row of cells.
     """
-    # The cell table is an aggregate, small next to its input; it is kept so
-    # the row sizes and the numbering read it once.
-    cells = cells.persist()
+    # The cell table is an aggregate, small next to its input; it is
+    # checkpointed so the row sizes and the numbering read it once.
+    cells = cut_lineage(cells)
     sizes = cells.groupBy("iy").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "iy",
@@ -202,7 +204,7 @@ def cell_matrix(indexed: DataFrame, value: str = "rssi", max_width: int = 100_00
     valued = indexed.where(F.col(value).isNotNull())
     # The cell means are small next to the readings; they are kept for the
     # axis and for the matrix itself.
-    means = valued.groupBy("iy", "ix").agg(F.avg(value).alias(value)).persist()
+    means = cut_lineage(valued.groupBy("iy", "ix").agg(F.avg(value).alias(value)))
     cols = sorted(r["ix"] for r in means.select("ix").distinct().collect())
     if len(cols) > max_width:
         raise ValueError(f"cell matrix would have {len(cols)} columns, more than {max_width}")

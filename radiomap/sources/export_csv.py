@@ -24,13 +24,27 @@ REQUIRED_COLUMNS = ("id", "gateway_id", "datarate", "snr", "rssi", "freq", "lati
 CSV_FIELD = r',[ \t]*("(?:[^"]++|"")*+"|[^,]*)'
 
 
+def drop_carriage_return(c: Column) -> Column:
+    """Drop one trailing carriage return."""
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
 def clean_line(c: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(c, "\r\\z", ""), "^\ufeff", "")
+    t = drop_carriage_return(c)
+    return F.when(t.startswith("\ufeff"), F.substring(t, F.lit(2), F.length(t))).otherwise(t)
 
 
 def csv_fields(line: Column) -> Column:
-    """Split one CSV line into its fields, removing quotes and undoubling ``""``."""
+    """Split one CSV line into its fields, removing quotes and undoubling ``""``.
+
+    Lines without a quote, the common case, take a plain ``split``.
+    """
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted_csv_fields(line))
+
+
+def quoted_csv_fields(line: Column) -> Column:
+    """Split a CSV line that may hold quoted fields."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
     return F.transform(
         raw,
@@ -97,18 +111,21 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
     """
     positions = header_positions(lines, required)
     n_files = check_headers(positions, required) if check else None
-    # Lines are split and their fields trimmed before the header join, so the
-    # split runs once per line whatever the later steps reference.
+    # Lines are split and their fields trimmed before the header join.  The
+    # split is produced by a one-row generator: the optimizer never pushes a
+    # condition on a generator's output below it, so no later filter can
+    # inline the split and run it a second time.
+    split = F.struct(csv_fields(F.col("text")).alias("f"))
     data = (
         lines.where(F.col("line_no") > 1)
-        .select("file_name", "line_no", clean_line(F.col("line")).alias("text"))
+        .select("file_name", "line_no", drop_carriage_return(F.col("line")).alias("text"))
         .where(F.col("text") != "")
-        .select("file_name", "line_no", F.transform(csv_fields(F.col("text")), strip_blanks).alias("f"))
+        .select("file_name", "line_no", F.inline(F.array(split)))
     )
     joined = join_headers(data, positions, n_files)
 
     def field(name: str) -> Column:
-        return F.get(F.col("f"), F.col(f"pos_{name}") - 1)
+        return strip_blanks(F.get(F.col("f"), F.col(f"pos_{name}") - 1))
 
     return joined.select(
         "file_name",

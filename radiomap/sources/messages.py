@@ -64,3 +64,16 @@ def write_messages(messages: DataFrame, sink: str, fmt: str = "parquet", mode: s
     else:
         messages.write.mode(mode).partitionBy("topic").format(fmt).save(sink)
     return sink
+
+
+def publish_lines(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Text files under ``path`` as messages: one per line, header included, random UUID keys.
+
+    The result has ``topic, key, value`` and can go straight to :func:`write_messages`.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        F.lit(topic).alias("topic"),
+        F.uuid().alias("key"),
+        F.regexp_replace(F.col("value"), "\r\\z", "").alias("value"),
+    )
