@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from radiomap.operators.timeseries import to_wide
@@ -120,3 +122,24 @@ def test_long_form_round_trips(spark, sf001):
     back = to_wide(long, keys=("partition", "offset")).select("partition", "offset", *READING_COLUMNS[1:])
     original = readings.select("partition", "offset", *READING_COLUMNS[1:])
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+SQL_CASES = {
+    "uplink_readings": ("INGEST_UPLINKS", ["partition", "offset"]),
+    "uplink_rejects": ("INGEST_REJECTS", ["partition", "offset"]),
+    "export_line_protocol": ("EXPORT_LINE_PROTOCOL", ["partition", "offset"]),
+    "readings_to_long": ("READINGS_TO_LONG", ["partition", "offset", "field"]),
+    "write_readings_store": ("WRITE_READINGS_STORE", ["partition", "offset"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SQL_CASES))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, name, folder):
+    from radiomap.plans import uplinks_sql
+    from tests.compare import assert_same_rows, rows_of_sql
+
+    data_dir = request.getfixturevalue(folder)
+    const, key = SQL_CASES[name]
+    got = [r.asDict() for r in getattr(uplinks, name)(spark, data_dir).collect()]
+    assert_same_rows(got, rows_of_sql(data_dir, getattr(uplinks_sql, const)), key)
