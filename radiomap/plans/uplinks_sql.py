@@ -22,10 +22,10 @@ env AS (
 ),
 fields AS (
   SELECT *,
-    CASE WHEN env_ok THEN json_extract_string(t, '$.rxInfo[0].gatewayID') END AS gateway_id,
-    CASE WHEN env_ok THEN json_extract_string(t, '$.txInfo.frequency') END AS freq_t,
-    CASE WHEN env_ok THEN json_extract_string(t, '$.txInfo.loRaModulationInfo.spreadingFactor') END AS sf_t,
-    CASE WHEN env_ok THEN json_extract_string(t, '$.objectJSON') END AS obj
+    json_extract_string(CASE WHEN env_ok THEN t END, '$.rxInfo[0].gatewayID') AS gateway_id,
+    json_extract_string(CASE WHEN env_ok THEN t END, '$.txInfo.frequency') AS freq_t,
+    json_extract_string(CASE WHEN env_ok THEN t END, '$.txInfo.loRaModulationInfo.spreadingFactor') AS sf_t,
+    json_extract_string(CASE WHEN env_ok THEN t END, '$.objectJSON') AS obj
   FROM env
 ),
 tele AS (
@@ -33,11 +33,11 @@ tele AS (
 ),
 raw AS (
   SELECT *,
-    CASE WHEN obj_ok THEN COALESCE(json_extract_string(obj, '$._rssi'), json_extract_string(obj, '$.rssi')) END AS rssi_t,
-    CASE WHEN obj_ok THEN COALESCE(json_extract_string(obj, '$._snr'), json_extract_string(obj, '$.snr')) END AS snr_t,
-    CASE WHEN obj_ok THEN COALESCE(json_extract_string(obj, '$._latitude'), json_extract_string(obj, '$.latitude')) END AS lat_t,
-    CASE WHEN obj_ok THEN COALESCE(json_extract_string(obj, '$._longitude'), json_extract_string(obj, '$.longitude')) END AS lon_t,
-    CASE WHEN obj_ok THEN json_extract_string(obj, '$.uplink') END AS up_t
+    COALESCE(json_extract_string(CASE WHEN obj_ok THEN obj END, '$._rssi'), json_extract_string(CASE WHEN obj_ok THEN obj END, '$.rssi')) AS rssi_t,
+    COALESCE(json_extract_string(CASE WHEN obj_ok THEN obj END, '$._snr'), json_extract_string(CASE WHEN obj_ok THEN obj END, '$.snr')) AS snr_t,
+    COALESCE(json_extract_string(CASE WHEN obj_ok THEN obj END, '$._latitude'), json_extract_string(CASE WHEN obj_ok THEN obj END, '$.latitude')) AS lat_t,
+    COALESCE(json_extract_string(CASE WHEN obj_ok THEN obj END, '$._longitude'), json_extract_string(CASE WHEN obj_ok THEN obj END, '$.longitude')) AS lon_t,
+    json_extract_string(CASE WHEN obj_ok THEN obj END, '$.uplink') AS up_t
   FROM tele
 ),
 num AS (
@@ -142,3 +142,22 @@ counts AS (SELECT gateway_id, count(id) AS n FROM study WHERE gateway_id IS NOT
 SELECT CAST(row_number() OVER (ORDER BY n DESC, gateway_id) AS INTEGER) AS rank, gateway_id, n
 FROM counts ORDER BY n DESC, gateway_id LIMIT 10"""
 )
+
+# Route the inbox by exact topic, keep what reaches the uplink topic, and
+# classify it like the log; (msg_id, rule_no) ride in the key columns.
+_ROUTED = r"""
+msgs AS (
+  SELECT m.msg_id AS "partition", r.rule_no AS "offset", m.payload AS value, m.arrived_at AS "timestamp"
+  FROM mqtt_inbox m JOIN (
+    SELECT rule_no, substr(rule, 1, strpos(rule, '>>>') - 1) AS source_topic,
+           split_part(substr(rule, strpos(rule, '>>>') + 3), '>>>', 1) AS target_topic
+    FROM route_rules WHERE strpos(rule, '>>>') > 0
+  ) r ON m.topic = r.source_topic
+  WHERE r.target_topic = 'coverage.uplinks'
+),"""
+
+ROUTE_THEN_INGEST = (
+    "WITH " + _ROUTED + UPLINK_CLASSIFIED.split("),", 1)[1]
+    + """ SELECT "partition" AS msg_id, CAST("offset" AS INTEGER) AS rule_no, "timestamp" AS time, id, gateway_id,
+             datarate, frequency, rssi, snr, latitude, longitude FROM classified WHERE reject_reason IS NULL"""
+)

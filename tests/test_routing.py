@@ -95,3 +95,17 @@ def test_signal_records(spark):
     assert got[0]["latitude"] == "46.8"
     assert got[1]["timestamp"] is None
     assert all(got[2][f] is None for f, _ in legacy.SIGNAL_FIELDS)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name,key", [("parse_legacy_points", ["msg_id"]), ("parse_signal_records", ["msg_id"]),
+                                      ("route_then_ingest", ["msg_id", "rule_no"])])
+def test_matches_reference_sql(spark, request, folder, name, key):
+    from radiomap.plans import legacy as legacy_jobs
+    from radiomap.plans import legacy_sql, uplinks_sql
+    from tests.compare import assert_same_rows, rows_of_sql
+
+    data_dir = request.getfixturevalue(folder)
+    fn = getattr(routing_jobs, name, None) or getattr(legacy_jobs, name)
+    sql = getattr(legacy_sql, name.upper(), None) or getattr(uplinks_sql, name.upper())
+    assert_same_rows([r.asDict() for r in fn(spark, data_dir).collect()], rows_of_sql(data_dir, sql), key)
