@@ -133,3 +133,17 @@ def test_dissolved_hole(spark):
     assert abs(ct._ring_area(shell) - 4.0) < 1e-9 and abs(ct._ring_area(hole) + 0.75) < 1e-9
     high = feats[-90.0]
     assert len(high) == 1 and len(high[0]) == 1 and abs(ct._ring_area(high[0][0]) - 0.75) < 1e-9
+
+
+def test_surface_does_not_depend_on_tile_size(spark, sf001):
+    from radiomap.plans.survey import coverage_cells
+
+    cells = coverage_cells(spark, sf001)
+    mesh = regular_mesh(grid_extent(cells), 20, 20)
+    one = {(r["j"], r["i"]): r["z"] for r in interpolate(cells, mesh, tile=64).collect()}
+    many = {(r["j"], r["i"]): r["z"] for r in interpolate(cells, mesh, tile=2).collect()}
+    assert one.keys() == many.keys()
+    for k, z in one.items():
+        assert (z is None) == (many[k] is None), k
+        if z is not None:
+            assert abs(z - many[k]) < 1e-9, k
