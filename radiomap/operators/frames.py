@@ -127,4 +127,4 @@ def frames_to_readings(frames: DataFrame) -> DataFrame:
 
 def frame_coverage(readings: DataFrame) -> DataFrame:
     """Coverage grid of frame readings; the first gateway in (time, frame_id) order."""
-    return coverage_grid(readings, F.struct("time", "frame_id"))
+    return coverage_grid(readings, {"time": "time", "ties": ["frame_id"]})

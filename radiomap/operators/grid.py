@@ -123,9 +123,51 @@ def cell_stats_by_parts(
     )
 
 
+def cell_stats_by_time(
+    indexed: DataFrame, time: str, ties: tuple[str, ...], value: str = "rssi", default_gateway: str | None = "Other"
+) -> DataFrame:
+    """:func:`cell_stats` for a row order ``(time, *ties)``, without sorting the readings.
+
+    One hash aggregation reduces the readings to a row per cell and gateway
+    (sums, counts, earliest time).  A cell's first gateway is the one with
+    the earliest time; only when two gateways share that time are the tied
+    readings read again, joined by broadcast to the few tied cells, and
+    ordered by ``ties``.
+    """
+    per_gateway = indexed.groupBy("iy", "ix", "gateway_id").agg(
+        F.sum(value).alias("_sum"), F.count(value).alias("_n"), F.count("id").alias("_ids"),
+        F.min(time).alias("_t"),
+    )
+    per_gateway = cut_lineage(per_gateway)
+    totals = per_gateway.groupBy("iy", "ix").agg(
+        (F.sum("_sum") / F.sum("_n")).cast("double").alias(value), F.sum("_ids").cast("long").alias("sample_size")
+    )
+    cell = Window.partitionBy("iy", "ix")
+    firsts = (
+        per_gateway.where(F.col("gateway_id").isNotNull())
+        .withColumn("_tmin", F.min("_t").over(cell))
+        .where(F.col("_t") == F.col("_tmin"))
+        .withColumn("_k", F.count(F.lit(1)).over(cell))
+        .select("iy", "ix", "gateway_id", "_t", "_k")
+    )
+    chosen = firsts.where(F.col("_k") == 1).select("iy", "ix", "gateway_id")
+    tied = firsts.where(F.col("_k") > 1).select("iy", "ix", "gateway_id", F.col("_t").alias(time))
+    if tied.limit(1).count() > 0:
+        # Tied cells are a subset of the cell table, so the broadcast is bounded by the grid.
+        rows = indexed.join(F.broadcast(tied), ["iy", "ix", "gateway_id", time])
+        broken = rows.groupBy("iy", "ix").agg(
+            F.min_by("gateway_id", F.struct(*ties)).alias("gateway_id")
+        )
+        chosen = chosen.unionByName(broken)
+    gateway = F.col("gateway_id")
+    if default_gateway is not None:
+        gateway = F.coalesce(gateway, F.lit(default_gateway))
+    return totals.join(chosen, ["iy", "ix"], "left").select("iy", "ix", value, gateway.alias("gateway_id"), "sample_size")
+
+
 def coverage_grid(
     readings: DataFrame,
-    order: Column | tuple[str, str],
+    order: Column | tuple[str, str] | dict,
     lat=STUDY_LAT,
     lon=STUDY_LON,
     step: float = STEP,
@@ -136,12 +178,15 @@ def coverage_grid(
     """The coverage table: one row per occupied cell of the study area.
 
     ``order`` gives the row order that decides a cell's first gateway: a
-    column, or a pair ``(part, position)`` of column names, which uses the
-    sort-free :func:`cell_stats_by_parts`.  With ``more_than`` set, cells
+    column; a pair ``(part, position)`` of column names, which uses the
+    sort-free :func:`cell_stats_by_parts`; or ``{"time": ..., "ties": [...]}``,
+    which uses the sort-free :func:`cell_stats_by_time`.  With ``more_than`` set, cells
     with that many samples or fewer are dropped before numbering.
     """
     indexed = with_grid_index(filter_bbox(readings, lat, lon), step, lat_ratio)
-    if isinstance(order, tuple):
+    if isinstance(order, dict):
+        cells = cell_stats_by_time(indexed, order["time"], tuple(order["ties"]))
+    elif isinstance(order, tuple):
         cells = cell_stats_by_parts(indexed, *order)
     else:
         cells = cell_stats(indexed, order)

@@ -47,7 +47,7 @@ def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_coverage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage grid of the store's last hours; writes the top-10 table and the cell layer."""
     readings = recent_readings(spark, data_dir)
-    cells = grid.coverage_grid(readings, F.struct("time", "measurement")).cache()
+    cells = grid.coverage_grid(readings, {"time": "time", "ties": ["measurement"]}).cache()
     folder = run_folder(spark, "recent")
     gw.top_gateways(gw.gateway_counts(grid.filter_bbox(readings)), 10).write.parquet(f"{folder}/top_gateways")
     write_geojson(cell_collection(cells), f"{folder}/cells_geojson")

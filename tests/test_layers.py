@@ -108,3 +108,26 @@ def test_salted_header_join_matches_broadcast(spark, sf001):
     a = sorted(tuple(r) for r in join_headers(lines, pos, 1).collect())
     b = sorted(tuple(r) for r in join_headers(lines, pos, None).collect())
     assert a == b and len(a) == lines.count()
+
+
+def test_first_gateway_by_time_breaks_ties(spark):
+    import datetime as dt
+
+    from radiomap.operators.grid import coverage_grid
+
+    t0, t1 = dt.datetime(2026, 5, 4, 0, 0), dt.datetime(2026, 5, 4, 0, 1)
+    rows = [
+        (5, t1, 1, "gw-late", -80, 46.785, 6.63),
+        (7, t0, 2, "gw-b", -90, 46.785, 6.63),
+        (3, t0, 3, "gw-c", -70, 46.785, 6.63),
+        (9, t0, 4, None, -60, 46.785, 6.63),
+        (1, t1, 5, "gw-x", -100, 46.77, 6.51),
+        (2, t1, 6, None, None, 46.77, 6.51),
+    ]
+    df = spark.createDataFrame(rows, "frame_id long, time timestamp, id long, gateway_id string, rssi int, latitude double, longitude double")
+    by_time = {(r["iy"], r["ix"]): (r["gateway_id"], r["rssi"], r["sample_size"])
+               for r in coverage_grid(df, {"time": "time", "ties": ["frame_id"]}).collect()}
+    by_struct = {(r["iy"], r["ix"]): (r["gateway_id"], r["rssi"], r["sample_size"])
+                 for r in coverage_grid(df, F.struct("time", "frame_id")).collect()}
+    assert by_time == by_struct
+    assert sorted(v[0] for v in by_time.values()) == ["gw-c", "gw-x"]
