@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import time as _time
+import time as clock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiomap.functions.values import utf8_text
 from radiomap.operators import gateways as gw
 from radiomap.operators.grid import cell_centre, number_cells
 from radiomap.operators.uplinks import READING_COLUMNS, accepted, rejected, to_long
@@ -30,9 +31,9 @@ def _run_stream_ingest(spark: SparkSession, data_dir: str, folder: str, stats: b
 
     if stop_early:
         query = start()
-        deadline = _time.time() + 30
-        while query.isActive and not query.status.get("isTriggerActive") and _time.time() < deadline:
-            _time.sleep(0.05)
+        deadline = clock.time() + 30
+        while query.isActive and not query.status.get("isTriggerActive") and clock.time() < deadline:
+            clock.sleep(0.05)
         query.stop()
     query = start()
     query.processAllAvailable()
@@ -87,8 +88,6 @@ def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_uplink_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every distinct uplink record's raw text to the master text data set."""
     log = read_messages(spark, table_path(data_dir, "uplink_log"), UPLINK_TOPIC)
-    from radiomap.functions.values import utf8_text
-
     records = (
         log.where(F.col("value").isNotNull())
         .dropDuplicates(["topic", "partition", "offset"])
