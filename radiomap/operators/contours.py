@@ -242,10 +242,11 @@ def _clip(poly: list[tuple[float, float, float]], level: float, keep_above: bool
     return out
 
 
-def band_pieces(raster: DataFrame, bands: Bands, digits: int = 3) -> DataFrame:
-    """Convex pieces of each triangle within each band: ``(band, ring)`` at ``digits`` decimals.
+def band_pieces(raster: DataFrame, bands: Bands, digits: int | None = None) -> DataFrame:
+    """Convex pieces of each triangle within each band: ``(band, ring)``.
 
-    A piece has at most five vertices; pieces that collapse when rounded are dropped.
+    A piece has at most five vertices.  Coordinates are exact unless
+    ``digits`` is given; pieces that collapse are dropped.
     """
     tri = triangles(quads(raster)).withColumns(
         {"_lo": _zmin("az", "bz", "cz"), "_hi": _zmax("az", "bz", "cz")}
@@ -266,7 +267,7 @@ def band_pieces(raster: DataFrame, bands: Bands, digits: int = 3) -> DataFrame:
                         poly = []
                 pts = []
                 for x, y, _ in poly:
-                    pt = [round(float(x), digits), round(float(y), digits)]
+                    pt = [float(x), float(y)] if digits is None else [round(float(x), digits), round(float(y), digits)]
                     if not pts or pts[-1] != pt:
                         pts.append(pt)
                 if len(pts) > 1 and pts[0] == pts[-1]:
@@ -342,14 +343,27 @@ def _chain(edges: list[tuple[tuple[float, float], tuple[float, float]]]) -> list
     return rings
 
 
-def dissolve(pieces: DataFrame) -> DataFrame:
+def _rounded(ring: list[list[float]], digits: int) -> list[list[float]]:
+    pts = []
+    for x, y in ring[:-1]:
+        pt = [round(x, digits), round(y, digits)]
+        if not pts or pts[-1] != pt:
+            pts.append(pt)
+    if len(pts) > 1 and pts[0] == pts[-1]:
+        pts.pop()
+    return pts + [pts[0]] if len(pts) >= 3 else []
+
+
+def dissolve(pieces: DataFrame, digits: int = 3) -> DataFrame:
     """Merge each band's pieces into polygons with holes: ``(band, coordinates)``.
 
     Edges shared by two pieces of a band cancel (they run in opposite
     directions); this is a group-by on the undirected edge.  The remaining
     boundary edges of each band, whose number is bounded by the mesh, are
     chained into rings in one task per band; clockwise rings become holes of
-    the smallest shell that contains them.
+    the smallest shell that contains them.  Pieces meet exactly because
+    neighbours compute shared vertices alike; coordinates are rounded to
+    ``digits`` decimals only once the rings are built.
     """
     seg = pieces.select(
         "band",
@@ -365,7 +379,8 @@ def dissolve(pieces: DataFrame) -> DataFrame:
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
         band = int(pdf["band"].iloc[0])
         edges = [((float(a[0]), float(a[1])), (float(b[0]), float(b[1]))) for a, b in zip(pdf["a"], pdf["b"])]
-        rings = [r for r in _chain(edges) if abs(_ring_area(r)) > 1e-12]
+        exact = [r for r in _chain(edges) if abs(_ring_area(r)) > 0]
+        rings = [q for q in (_rounded(r, digits) for r in exact) if q and abs(_ring_area(q)) > 0]
         shells = [r for r in rings if _ring_area(r) > 0]
         holes = [r for r in rings if _ring_area(r) < 0]
         polygons = [[s] for s in shells]
