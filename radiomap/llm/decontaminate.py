@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiomap.llm.rows import text_or_empty, words_of
+from radiomap.llm.rows import settled, text_or_empty, words_of
 
 #: Offsets of the word pairs that each mask looks at; the words between them may differ.
 MASKS = ((0, 3, 6), (0, 2, 5))
@@ -37,8 +37,8 @@ def seeds(df: DataFrame, words: Column, *keep: str) -> DataFrame:
     df = df.select(*keep, F.transform("hashes", lambda h, i: F.xxhash64(h, F.get("hashes", i + 1))).alias("pairs"))
     fits = F.greatest(F.size("pairs") - SPAN + 1, F.lit(0))
     laid = [F.slice(F.transform("pairs", masked(mask)), F.lit(1), fits) for mask in MASKS]
-    df = df.select(*keep, fits.alias("fits"), F.concat(*laid).alias("seeds")).where("fits > 0")
-    return df.select(*keep, "fits", F.posexplode("seeds").alias("at", "seed")).select(*keep, (F.col("at") % F.col("fits")).alias("place"), "seed")
+    df = df.select(*keep, fits.alias("fits"), F.concat(*laid).alias("seeds"))
+    return df.select(*keep, "fits", F.posexplode_outer("seeds").alias("at", "seed")).select(*keep, (F.col("at") % F.col("fits")).alias("place"), "seed")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -59,9 +59,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     hits = hits.select(F.col("row").alias("hit_row"), "item_id", (F.col("place") - F.col("item_place")).alias("first_word")).distinct()
     # Each alignment is compared word by word over the whole item.
     found = texts.join(hits, F.col("row") == F.col("hit_row")).join(items.withColumnRenamed("item_id", "aligned"), F.col("item_id").eqNullSafe(F.col("aligned")))
-    found = found.select("doc_id", "item_id", "first_word", "item_words", words_of(F.lower("t")).alias("words"))
+    found = found.select("doc_id", "item_id", "first_word", "item_words", settled("words", words_of(F.lower("t"))))
     equal = F.transform("item_words", lambda w, i: F.when((i + F.col("first_word") >= 0) & (F.get("words", i + F.col("first_word")) == w), 1).otherwise(0))
-    found = found.select("doc_id", "item_id", "first_word", F.least(F.lit(REGION), F.size("item_words")).alias("region"), equal.alias("equal"))
+    found = found.select("doc_id", "item_id", "first_word", F.least(F.lit(REGION), F.size("item_words")).alias("region"), settled("equal", equal))
     sums = F.transform(
         F.sequence(F.lit(1), F.size("equal") - F.col("region") + 1),
         lambda i: F.aggregate(F.slice("equal", i, F.col("region")), F.lit(0), lambda a, x: a + x),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiomap.llm import decontaminate, mixture, quality, sharding
+from radiomap.llm import decontaminate, mixture, near_duplicates, quality, sharding
 
 SHARDS = 40
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -50,3 +50,8 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce(data, F.lit(b""))).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by near-equal texts: 90 % of their three-word shingles in common."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"), k=3, percent=90)

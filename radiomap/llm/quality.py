@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiomap.llm.rows import packed, text_or_empty, unpacked, words_of
+from radiomap.llm.rows import packed, settled, text_or_empty, unpacked, words_of
 
 #: Hash buckets of the n-gram models: the size of both models and of the table sent along with the scoring.
 BUCKETS = 16384
@@ -43,7 +43,7 @@ def corpus_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", k
     hashes = known.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.transform(words_of(F.col("t")), lambda w: F.xxhash64(w)).alias("hashes"))
     words = F.transform("hashes", lambda h: bucket(h))
     pairs = F.transform("hashes", lambda h, i: bucket(h, F.get("hashes", i + 1)))
-    places = hashes.select("trusted", F.explode(F.concat(words, pairs)).alias("bucket"))
+    places = hashes.select("trusted", F.explode_outer(F.concat(words, pairs)).alias("bucket")).where("bucket is not null")
     corpus, target = [1.0] * BUCKETS, [1.0] * BUCKETS
     for r in places.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("m")).collect():
         corpus[r.bucket] += r.n
@@ -68,7 +68,8 @@ def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, text: str = "text"
     df = df.withColumn("pairs", F.transform("hashes", lambda h, i: F.xxhash64(h, F.get("hashes", i + 1))))
     df = with_score(with_statistics(df), ratios)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    df = df.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality_score") >= LEAST_SCORE))
+    df = df.withColumn("base_failed", failed)
+    df = df.select("*", settled("kept", ~failed & (F.col("quality_score") >= LEAST_SCORE)))
     return unpacked(df, [*STATISTICS, "base_failed", "quality_score", "kept"])
 
 

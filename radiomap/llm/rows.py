@@ -45,3 +45,12 @@ def words_of(text: Column) -> Column:
     for blank in BLANKS[1:]:
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
+
+
+def settled(name: str, value: Column) -> Column:
+    """``value``, computed once for each row whatever later steps do with it.
+
+    Spark may write a column's definition out where it is used: inside a later filter, or inside a lambda that refers to it,
+    which would build an array anew for each element. It never does so across ``explode``.
+    """
+    return F.explode_outer(F.array(value)).alias(name)
