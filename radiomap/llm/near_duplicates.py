@@ -27,8 +27,9 @@ CELL_BITS = 22
 PART_BITS = 16
 #: Bits of the filter that picks the texts to hash again.
 FILTER_BITS = 1 << 26
-#: Words of 64 parity bits kept for each set.
+#: Words of 64 parity bits kept for each set, and for those in a likely pair; few bits say little about long texts.
 PARITY_WORDS = 8
+WIDE_PARITY_WORDS = 256
 
 
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -117,6 +118,12 @@ def index_keys(s: np.ndarray, level: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def parity(s: np.ndarray, words: int) -> np.ndarray:
+    """Whether an odd number of members falls on each of ``64 * words`` places. Sets differ by as many members at least."""
+    odd = np.bincount((s % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def profiles(texts: DataFrame, k: int, percent: int) -> DataFrame:
     """For each text: the size and digest of its set, its index keys, and bits that bound how much two sets differ."""
     spark = texts.sparkSession
@@ -130,8 +137,7 @@ def profiles(texts: DataFrame, k: int, percent: int) -> DataFrame:
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                 keys.append(index_keys(s, levels.value[(s >> np.uint64(64 - CELL_BITS)).astype(np.int64)], percent).view(np.int64))
-                odd = np.bincount((s % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
+                parities.append(parity(s, PARITY_WORDS))
             ends = np.cumsum([0, *map(len, keys)])
             yield pa.record_batch({
                 "id": batch.column("id").take(pa.array(rows, pa.int64())),
@@ -157,7 +163,7 @@ def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, k: int, perce
     differ = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(1, PARITY_WORDS)), F.bit_count(F.col("p0_a").bitwiseXOR(F.col("p0_b"))))
     both = F.col("n_a") + F.col("n_b")
     likely = likely.where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((100 + percent) * differ <= (100 - percent) * both))
-    likely = cut_lineage(likely.select("a", "b").distinct())
+    likely = cut_lineage(likely.select("a", "b", both.alias("both")).distinct())
     slots = likely.select(F.explode(F.array("a", "b")).alias("id")).select(F.pmod("id", F.lit(FILTER_BITS)).alias("slot"))
     slots = slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toArrow()
     present = np.zeros(FILTER_BITS // 32, np.int64)
@@ -170,22 +176,33 @@ def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, k: int, perce
             batch = batch.filter(pa.array((present.value[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1 == 1))
             found = list(_sets(batch, k))
             yield pa.record_batch({
-                "id": batch.column("id").take(pa.array([i for i, _ in found], pa.int64())), "members": pa.array([s.tobytes() for _, s in found], pa.binary()),
+                "id": batch.column("id").take(pa.array([i for i, _ in found], pa.int64())),
+                "wide": pa.array([parity(s, WIDE_PARITY_WORDS).tobytes() for _, s in found], pa.binary()),
+                "members": pa.array([s.tobytes() for _, s in found], pa.binary()),
             })
 
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("members_a"), batch.column("members_b")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    members = cut_lineage(texts.mapInArrow(sets, "id long, members binary"))
-    side = lambda name: members.select(F.col("id").alias(f"id_{name}"), F.col("members").alias(f"members_{name}"))
-    full = likely.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b"))
-    return cut_lineage(full.select("a", "b", "members_a", "members_b").mapInArrow(compare, "a long, b long"))
+    members = cut_lineage(texts.mapInArrow(sets, "id long, wide binary, members binary"))
+
+    def compared(pairs: DataFrame, column: str, similar) -> DataFrame:
+        """The pairs for which ``similar`` holds on the two sides' numbers in ``column``."""
+        def compare(batches):
+            for batch in batches:
+                sides = zip(batch.column("of_a"), batch.column("of_b"), batch.column("both").to_pylist())
+                keep = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), both) for a, b, both in sides]
+                yield batch.select(["a", "b", "both"]).filter(pa.array(keep, pa.bool_()))
+
+        side = lambda name: members.select(F.col("id").alias(f"id_{name}"), F.col(column).alias(f"of_{name}"))
+        full = pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b"))
+        return cut_lineage(full.select("a", "b", "both", "of_a", "of_b").mapInArrow(compare, "a long, b long, both long"))
+
+    def may_be_similar(a, b, both):
+        return (100 + percent) * int(np.bitwise_count(a ^ b).sum()) <= (100 - percent) * both
+
+    def are_similar(a, b, both):
+        common = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * common >= percent * (both - common)
+
+    return compared(compared(likely, "wide", may_be_similar), "members", are_similar).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
