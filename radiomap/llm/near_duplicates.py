@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiomap.llm.components import connected
@@ -150,6 +150,19 @@ def profiles(texts: DataFrame, k: int, percent: int) -> DataFrame:
     return cut_lineage(texts.mapInArrow(profile, "id long, n long, digest binary, keys array<long>, parity array<long>"))
 
 
+def with_bits(sets: DataFrame) -> DataFrame:
+    """The parity bits as plain columns ``p0, p1, ...``, which a join can compare."""
+    return sets.select(*[c for c in sets.columns if c != "parity"], *[F.get("parity", F.lit(i)).alias(f"p{i}") for i in range(PARITY_WORDS)])
+
+
+def may_link(percent: int) -> Column:
+    """Whether sizes and parity bits leave it open that sets ``a`` and ``b`` are similar enough."""
+    counts = [F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(PARITY_WORDS)]
+    differ = sum(counts[1:], counts[0])
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+
+
 def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets are similar enough, by comparing the whole sets.
 
@@ -157,13 +170,10 @@ def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, k: int, perce
     the remaining pairs are hashed again; a filter of fixed size finds nearly only these, and the joins are exact.
     """
     spark = texts.sparkSession
-    bits = known.select("id", "n", *[F.get("parity", F.lit(i)).alias(f"p{i}") for i in range(PARITY_WORDS)])
+    bits = with_bits(known.select("id", "n", "parity"))
     side = lambda name: bits.select(*[F.col(c).alias(f"{c}_{name}") for c in bits.columns])
-    likely = pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b"))
-    differ = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(1, PARITY_WORDS)), F.bit_count(F.col("p0_a").bitwiseXOR(F.col("p0_b"))))
-    both = F.col("n_a") + F.col("n_b")
-    likely = likely.where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((100 + percent) * differ <= (100 - percent) * both))
-    likely = cut_lineage(likely.select("a", "b", both.alias("both")).distinct())
+    likely = pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b")).where(may_link(percent))
+    likely = cut_lineage(likely.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both")).distinct())
     slots = likely.select(F.explode(F.array("a", "b")).alias("id")).select(F.pmod("id", F.lit(FILTER_BITS)).alias("slot"))
     slots = slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toArrow()
     present = np.zeros(FILTER_BITS // 32, np.int64)
@@ -229,9 +239,9 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: s
     open_rows = shared.join(names, F.col("id") == F.col("node"), "left").select("index_key", "id", "n", F.coalesce("component", "id").alias("name"))
     mixed = open_rows.groupBy("index_key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select(F.col("index_key").alias("mixed_key"))
     open_rows = open_rows.join(mixed, F.col("index_key") == F.col("mixed_key"), "left_semi")
+    open_rows = with_bits(open_rows.join(firsts.select(F.col("id").alias("set_id"), "parity"), F.col("id") == F.col("set_id")).drop("set_id"))
     side = lambda name: open_rows.select(*[F.col(c).alias(f"{c}_{name}") for c in open_rows.columns])
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    rest = side("a").join(side("b"), (F.col("index_key_a") == F.col("index_key_b")) & (F.col("name_a") < F.col("name_b")) & fits)
+    rest = side("a").join(side("b"), (F.col("index_key_a") == F.col("index_key_b")) & (F.col("name_a") < F.col("name_b")) & may_link(percent))
     more = verified(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), firsts, texts, k, percent)
     names = connected(links.unionAll(more))
 
