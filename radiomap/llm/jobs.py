@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiomap.llm import decontaminate, mixture, near_duplicates, quality, sharding
+from radiomap.llm import decontaminate, language_model, mixture, near_duplicates, notices, passages, quality, secrets, sharding, token_counts
 
 SHARDS = 40
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -55,3 +57,34 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents connected by near-equal texts: 90 % of their three-word shingles in common."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"), k=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each text is under a model learned from six in seven of them."""
+    return language_model.text_scores(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents repeat from earlier ones."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return notices.license_notices(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind a document holds, and where."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("secrets", lambda s: s["kind"].isin([r.kind for r in secrets.RULES if r.base]))
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(F.encode(secrets.listed(base), "UTF-8"), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document under the byte-level tokenizer in the folder ``TOKENIZER_DIR``."""
+    return token_counts.token_counts(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -26,7 +26,7 @@ from radiomap.session import cut_lineage
 CELL_BITS = 22
 PART_BITS = 16
 #: Bits of the filter that picks the texts to hash again.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 24
 #: Words of 64 parity bits kept for each set, and for those in a likely pair; few bits say little about long texts.
 PARITY_WORDS = 8
 WIDE_PARITY_WORDS = 256
@@ -72,15 +72,20 @@ def shingle_frequencies(texts: DataFrame, k: int) -> np.ndarray:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
                 counts = np.frombuffer(counts.as_buffer(), np.uint16)
                 sums[part] = sums.get(part, 0) + counts.astype(np.uint64)
-        yield pa.record_batch({"part": pa.array(list(sums), pa.int32()), "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
-
-    schema = "part int, counts binary"
-    rows = texts.select("text").mapInArrow(count, schema).repartition(parts, "part").mapInArrow(add, schema).collect()
-    total = np.zeros((parts, cells), np.uint64)
+        # One byte a cell is enough for an order: quarter powers of two.
+        yield pa.record_batch({
+            "part": pa.array(list(sums), pa.int32()), "total": pa.array([float(s.sum()) for s in sums.values()], pa.float64()),
+            "counts": pa.array([np.floor(4 * np.log2(1.0 + s)).astype(np.uint8).tobytes() for s in sums.values()], pa.binary()),
+        })
+
+    counted = texts.select("text").mapInArrow(count, "part int, counts binary").repartition(parts, "part")
+    rows = counted.mapInArrow(add, "part int, total double, counts binary").collect()
+    mean = sum(r.total for r in rows) / (parts * cells)
+    levels = np.floor(np.log2(1 + 2 ** (np.arange(256) / 4) / (2 * (1 + mean)))).astype(np.uint8)
+    out = np.zeros((parts, cells), np.uint8)
     for r in rows:
-        total[r.part] = np.frombuffer(r.counts, np.uint64)
-    total = total.reshape(-1)
-    return np.floor(np.log2(1 + total / (2 * (1 + total.mean())))).astype(np.uint8)
+        out[r.part] = levels[np.frombuffer(r.counts, np.uint8)]
+    return out.reshape(-1)
 
 
 def index_keys(s: np.ndarray, level: np.ndarray, percent: int) -> np.ndarray:
