@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiomap.llm.rows import settled, text_or_empty, words_of
+from radiomap.llm.rows import settled, text_or_empty, without_keys, words_of
 
 #: Offsets of the word pairs that each mask looks at; the words between them may differ.
 MASKS = ((0, 3, 6), (0, 2, 5))
@@ -72,5 +72,4 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
 def without_overlaps(docs: DataFrame, overlaps: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents that share no passage with the benchmark. Documents with a null key are kept."""
-    found = overlaps.select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs[key] == found.found_id, "left_anti")
+    return without_keys(docs, key, overlaps.select("doc_id"))

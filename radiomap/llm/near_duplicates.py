@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from radiomap.llm.components import connected
 from radiomap.llm.hashing import following, mix, text_blocks, word_hashes
+from radiomap.llm.rows import without_keys
 from radiomap.session import cut_lineage
 
 #: Cells in which shingles are counted; the table of their frequencies has one byte for each.
@@ -233,18 +234,18 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: s
     classes = cut_lineage(known.where("n > 0").groupBy("digest").agg(F.min("id").alias("first_id")))
     firsts = known.join(classes.withColumnRenamed("digest", "class"), (F.col("id") == F.col("first_id")) & (F.col("digest") == F.col("class")))
     firsts = firsts.select("id", "n", "keys", "parity").dropDuplicates(["id"])
-    postings = firsts.select("id", "n", F.explode("keys").alias("index_key"))
+    postings = firsts.select("id", F.explode("keys").alias("index_key"))
     lists = postings.groupBy("index_key").agg(F.min("id").alias("least"), F.count("*").alias("length")).where("length > 1")
     shared = postings.join(lists.withColumnRenamed("index_key", "shared_key"), F.col("index_key") == F.col("shared_key"))
-    shared = cut_lineage(shared.select("index_key", "id", "n", "least"))
+    shared = cut_lineage(shared.select("index_key", "id", "least"))
     links = verified(shared.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), firsts, texts, k, percent)
 
     # Keys whose texts are not all connected yet: the other pairs that they hold, between different groups.
     names = connected(links)
-    open_rows = shared.join(names, F.col("id") == F.col("node"), "left").select("index_key", "id", "n", F.coalesce("component", "id").alias("name"))
+    open_rows = shared.join(names, F.col("id") == F.col("node"), "left").select("index_key", "id", F.coalesce("component", "id").alias("name"))
     mixed = open_rows.groupBy("index_key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select(F.col("index_key").alias("mixed_key"))
     open_rows = open_rows.join(mixed, F.col("index_key") == F.col("mixed_key"), "left_semi")
-    open_rows = with_bits(open_rows.join(firsts.select(F.col("id").alias("set_id"), "parity"), F.col("id") == F.col("set_id")).drop("set_id"))
+    open_rows = with_bits(open_rows.join(firsts.select(F.col("id").alias("set_id"), "n", "parity"), F.col("id") == F.col("set_id")).drop("set_id"))
     side = lambda name: open_rows.select(*[F.col(c).alias(f"{c}_{name}") for c in open_rows.columns])
     rest = side("a").join(side("b"), (F.col("index_key_a") == F.col("index_key_b")) & (F.col("name_a") < F.col("name_b")) & may_link(percent))
     more = verified(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), firsts, texts, k, percent)
@@ -258,5 +259,4 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: s
 
 def without_copies(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents without those that another one of their group stands for; the smallest key of a group stays."""
-    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs[key] == copies.copy_id, "left_anti")
+    return without_keys(docs, key, groups.where("component_id <> doc_id").select("doc_id"))

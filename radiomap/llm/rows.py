@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from radiomap.session import cut_lineage
+
 #: The column that holds a caller's whole row while an operator works.
 ROW = "caller_row"
 
@@ -54,3 +56,15 @@ def settled(name: str, value: Column) -> Column:
     which would build an array anew for each element. It never does so across ``explode``.
     """
     return F.explode_outer(F.array(value)).alias(name)
+
+
+#: Keys sent to every executor, at most (16 bytes each); more are joined by shuffle.
+MOST_SENT_KEYS = 1_000_000
+
+
+def without_keys(docs: DataFrame, key: str, gone: DataFrame) -> DataFrame:
+    """The documents whose key is not in the one column of ``gone``. Documents without a key are kept."""
+    gone = cut_lineage(gone.toDF("gone_key").distinct())
+    if gone.count() <= MOST_SENT_KEYS:
+        gone = F.broadcast(gone)
+    return docs.join(gone, docs[key] == F.col("gone_key"), "left_anti")
