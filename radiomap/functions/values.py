@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Decimal numbers. A plain cast would also take ``7d`` and ``0x1p3``.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def strip_blanks(c: Column) -> Column:
     """Remove spaces and tabs around a text value; empty text becomes NULL."""
     return F.nullif(F.btrim(c, F.lit(" \t")), F.lit(""))
@@ -18,7 +22,7 @@ def strip_blanks(c: Column) -> Column:
 
 def to_double(c: Column) -> Column:
     """Text (or number) to DOUBLE; NaN and unreadable text give NULL."""
-    return F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
+    return F.when(c.cast("string").rlike(DECIMAL), c.try_cast("double"))
 
 
 def to_integral(c: Column, kind: str = "int") -> Column:
