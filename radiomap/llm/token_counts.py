@@ -1,46 +1,63 @@
-"""How many tokens a tokenizer gives for each text."""
+"""How many tokens a tokenizer gives for each text.
+
+The tokenizer is compiled into a transducer. Texts are cut into chunks, each chunk gives a map from entry state to exit state
+and tokens, and the maps of a text compose in order. Only the maps are shuffled, never the texts.
+"""
 
 from __future__ import annotations
 
-import os
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from radiomap.llm.rows import text_or_empty
+from radiomap.llm.transducer import TokenCounter
+
+#: Characters of a chunk.
+CHUNK = 1 << 16
 
-#: Characters encoded at a time, which bounds the memory that tokens take.
-SLICE = 1 << 19
+
+@lru_cache(1)
+def compiled(definition: str) -> TokenCounter:
+    """The transducer of a Python worker, which keeps what it has compiled from task to task."""
+    return TokenCounter(definition)
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``doc_id, n_bytes, n_tokens, over_limit``, one per document.
 
-    ``tokenizer`` is the path of a tokenizer's JSON file, which every executor can read. Texts are encoded whole, without begin,
-    end or other added tokens. Null texts count as empty; repeated rows give repeated results.
+    ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file, read once by the caller. Whole texts count, without
+    begin, end or other added tokens; the strings of special tokens count as one token where a text holds them. Null texts
+    count as empty; repeated rows give repeated results, and an empty table an empty one.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        definition = file.read()
-    sent = docs.sparkSession.sparkContext.broadcast(definition)
+        sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def count(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def chunk_maps(batches):
+        machine = compiled(sent.value)
+        for batch in batches:
+            maps = [machine.chunk_map(chunk) for chunk in batch.column("chunk").to_pylist()]
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*maps), (pa.string(), pa.int64(), pa.string()))]
+            if maps:
+                yield pa.record_batch([*batch.columns[:-1], *columns], ["row", "doc_id", "n_bytes", "place", "head", "inner", "tail"])
 
-        encoder = Tokenizer.from_str(sent.value)
-        encoder.no_truncation()
-        encoder.no_padding()
+    def composed(batches):
+        machine = compiled(sent.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            counts, first, size = [], 0, 0
-            for last, t in enumerate(texts, 1):
-                size += len(t)
-                if size >= SLICE or last == len(texts):
-                    counts += [len(e) for e in encoder.encode_batch(texts[first:last], add_special_tokens=False)]
-                    first, size = last, 0
-            yield pa.record_batch({
-                "doc_id": batch.column("id"), "n_bytes": pa.array([len(t.encode()) for t in texts], pa.int64()),
-                "n_tokens": pa.array(counts, pa.int64()), "over_limit": pa.array([n > limit for n in counts], pa.bool_()),
-            })
-
-    return docs.select(docs[key].cast("long").alias("id"), docs[text].cast("string").alias("text")).mapInArrow(
-        count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
+            counts = [machine.compose([(m["head"], m["inner"], m["tail"]) for m in maps]) for maps in batch.column("maps").to_pylist()]
+            yield pa.record_batch([*batch.columns[:-1], pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+
+    df = docs.select(
+        F.monotonically_increasing_id().alias("row"), docs[key].alias("doc_id"), text_or_empty(docs[text]).alias("t"),
     )
+    id_type = df.schema["doc_id"].dataType.simpleString()
+    last = F.floor(F.greatest(F.length("t") - 1, F.lit(0)) / CHUNK).cast("int")
+    chunks = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(F.col("t"), i * CHUNK + 1, F.lit(CHUNK)))
+    df = df.select("row", "doc_id", F.octet_length("t").cast("long").alias("n_bytes"), F.posexplode(chunks).alias("place", "chunk"))
+    df = df.mapInArrow(chunk_maps, f"row long, doc_id {id_type}, n_bytes long, place int, head string, inner long, tail string")
+    maps = F.array_sort(F.collect_list(F.struct("place", "head", "inner", "tail")))
+    df = df.groupBy("row", "doc_id", "n_bytes").agg(maps.alias("maps")).drop("row")
+    df = df.mapInArrow(composed, f"doc_id {id_type}, n_bytes long, n_tokens long")
+    return df.withColumn("over_limit", F.col("n_tokens") > limit)
