@@ -31,12 +31,15 @@ def top_gateways(counts: DataFrame, k: int = 10, value: str = "n") -> DataFrame:
     return best.select(rank.alias("rank"), "gateway_id", value)
 
 
+#: Gateways that the estimate keeps counters for; with no more than three quarters of it, counts are exact.
+TRACKED = 10_000
+
+
 def approx_top_gateways(readings: DataFrame, k: int = 10) -> DataFrame:
     """Estimated ``k`` busiest gateways, as ``rank, gateway_id, n_est``.
 
-    The estimate is the partial-aggregation count (each task reduces its rows
-    to one counter per gateway before the shuffle), which meets any error
-    bound; only the top ``k`` rows reach the driver-side result.
+    A frequent-items sketch of fixed size replaces the shuffle by gateway, so memory does not grow with their number.
     """
-    counts = gateway_counts(readings).select("gateway_id", F.col("n").cast("double").alias("n_est"))
-    return top_gateways(counts, k, "n_est")
+    heard = readings.where(F.col("gateway_id").isNotNull() & F.col("id").isNotNull())
+    items = heard.agg(F.expr(f"approx_top_k(gateway_id, {k}, {TRACKED})").alias("items")).select(F.inline("items"))
+    return top_gateways(items.select(F.col("item").alias("gateway_id"), F.col("count").cast("double").alias("n_est")), k, "n_est")

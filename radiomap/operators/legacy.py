@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from radiomap.functions.values import to_double, to_integral, utf8_text
-from radiomap.operators.uplinks import is_json_object
+from radiomap.operators.uplinks import with_json_object
 
 POINT_FIELDS = (
     ("id", "string"), ("gateway_id", "string"), ("dataRate", "double"), ("frequency", "double"),
@@ -20,11 +20,13 @@ SIGNAL_FIELDS = (
 )
 # Signal records carry local time in Indian Standard Time.
 SIGNAL_ZONE = "+05:30"
+# A plain cast would also take ``12:30`` (today) and ``2026``.
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
 SIGNAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _text_schema(fields) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n, _ in fields] + [T.StructField("_corrupt", T.StringType())])
+    return T.StructType([T.StructField(n, T.StringType()) for n, _ in fields])
 
 
 def _convert(raw: Column, kind: str) -> Column:
@@ -35,15 +37,13 @@ def _convert(raw: Column, kind: str) -> Column:
     if kind == "int":
         return to_integral(raw, "int")
     if kind == "timestamp":
-        return raw.try_cast("timestamp")
+        return F.when(raw.rlike(INSTANT), raw.try_cast("timestamp"))
     raise ValueError(kind)
 
 
 def _parsed(messages: DataFrame, fields, payload: str) -> DataFrame:
-    text = utf8_text(F.col(payload))
-    df = messages.withColumn("_text", text)
-    df = df.withColumn("_rec", F.from_json(F.col("_text"), _text_schema(fields), {"columnNameOfCorruptRecord": "_corrupt"}))
-    return df.withColumn("_ok", is_json_object(F.col("_text"), F.col("_rec")))
+    df = messages.withColumn("_text", utf8_text(F.col(payload)))
+    return with_json_object(df, F.col("_text"), _text_schema(fields), "_rec", "_ok")
 
 
 def parse_points(messages: DataFrame, payload: str = "payload") -> DataFrame:

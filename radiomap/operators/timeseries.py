@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from radiomap.session import cut_lineage
+
 # The eight analysis fields of a stored reading and their reading columns.
 FIELD_COLUMNS = {
     "id": ("id", "bigint"),
@@ -76,7 +78,7 @@ def to_wide_by_position(records: DataFrame, checkpoint: bool = True) -> DataFram
     kept = select_fields(distinct_records(records)).select("field", "record_id", "value_num", "value_str")
     ranged = kept.repartitionByRange("field", "record_id").withColumn("_part", F.spark_partition_id())
     if checkpoint:
-        ranged = ranged.checkpoint(eager=True)
+        ranged = cut_lineage(ranged)
     counts = ranged.groupBy("field", "_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "field", "_part",

@@ -19,7 +19,8 @@ from radiomap.functions.values import to_double, to_integral, utf8_text
 # The parts of the envelope the readings need; numeric leaves are text.
 ENVELOPE_SCHEMA = T.StructType(
     [
-        T.StructField("rxInfo", T.ArrayType(T.StructType([T.StructField("gatewayID", T.StringType())]))),
+        # Receivers stay JSON text: only the first one is read, whatever the others hold.
+        T.StructField("rxInfo", T.ArrayType(T.StringType())),
         T.StructField(
             "txInfo",
             T.StructType(
@@ -32,7 +33,6 @@ ENVELOPE_SCHEMA = T.StructType(
             ),
         ),
         T.StructField("objectJSON", T.StringType()),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
@@ -41,42 +41,46 @@ TELEMETRY_KEYS = ("rssi", "snr", "latitude", "longitude")
 TELEMETRY_SCHEMA = T.StructType(
     [T.StructField(f"_{k}", T.StringType()) for k in TELEMETRY_KEYS]
     + [T.StructField(k, T.StringType()) for k in TELEMETRY_KEYS]
-    + [T.StructField("uplink", T.StringType()), T.StructField("_corrupt", T.StringType())]
+    + [T.StructField("uplink", T.StringType())]
 )
 
 # Reject reasons, in the order the checks apply.
 REASONS = ("bad_envelope", "missing_gateway", "missing_radio_params", "bad_telemetry", "missing_telemetry")
 
 READING_COLUMNS = ("time", "id", "gateway_id", "datarate", "frequency", "rssi", "snr", "latitude", "longitude")
+READING_TYPES = (
+    "time timestamp, id bigint, gateway_id string, datarate int, frequency double, rssi int, snr int, "
+    "latitude double, longitude double"
+)
 
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+# Only standard JSON counts: no single quotes, no bare NaN.
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is a JSON object.
+def with_json_object(df: DataFrame, text: Column, schema: T.StructType, value: str, ok: str) -> DataFrame:
+    """Add ``value``, the text read as one JSON object, and ``ok``, whether it is one and nothing more.
 
-    ``parsed`` is ``from_json(text)`` with a corrupt-record field; a second,
-    schema-free parse runs only for the rare rows flagged as corrupt, to tell
-    a type mismatch inside a valid object from text that is not an object.
+    The parser ignores what follows a complete document, so the text is read as the only element of a list.  The
+    one-row generator keeps Spark from repeating the parse wherever its result is used.  A second, schema-free parse
+    runs only for rows flagged as corrupt, to tell a type mismatch inside a valid object from text that is not one.
     """
-    return (
-        text.isNotNull()
-        & parsed.isNotNull()
-        & F.when(parsed["_corrupt"].isNull(), F.lit(True)).otherwise(
-            F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull()
-        )
-    )
+    whole = F.concat(F.lit('{"v":['), text, F.lit("]}"))
+    listed = T.StructType([T.StructField("v", T.ArrayType(schema)), T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json(whole, listed, JSON_OPTIONS)
+    df = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    sound = F.when(F.col("_parsed._corrupt").isNull(), F.size("_parsed.v") == 1).otherwise(F.try_parse_json(whole).isNotNull())
+    is_object = F.coalesce(text.rlike(r"^\s*\{") & sound, F.lit(False))
+    return df.withColumns({value: F.get("_parsed.v", F.lit(0)), ok: is_object}).drop("_parsed")
 
 
 def parse_uplinks(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_env`` (the parsed envelope) and ``_obj`` (the parsed telemetry)."""
-    text = F.col("_text")
     df = messages.withColumn("_text", utf8_text(F.col(value)) if _is_binary(messages, value) else F.col(value))
-    df = df.withColumn("_env", F.from_json(text, ENVELOPE_SCHEMA, JSON_OPTIONS))
-    df = df.withColumn("_env_ok", is_json_object(text, F.col("_env")))
-    obj_text = F.col("_env.objectJSON")
-    df = df.withColumn("_obj", F.from_json(obj_text, TELEMETRY_SCHEMA, JSON_OPTIONS))
-    return df.withColumn("_obj_ok", is_json_object(obj_text, F.col("_obj")))
+    df = with_json_object(df, F.col("_text"), ENVELOPE_SCHEMA, "_env", "_env_ok")
+    return with_json_object(df, F.col("_env.objectJSON"), TELEMETRY_SCHEMA, "_obj", "_obj_ok")
 
 
 def _is_binary(df: DataFrame, name: str) -> bool:
@@ -92,7 +96,7 @@ def with_reading_fields(parsed: DataFrame) -> DataFrame:
 
     return parsed.withColumns(
         {
-            "gateway_id": F.get(F.col("_env.rxInfo"), 0)["gatewayID"],
+            "gateway_id": F.get_json_object(F.get(F.col("_env.rxInfo"), F.lit(0)), "$.gatewayID"),
             "datarate": to_integral(F.col("_env.txInfo.loRaModulationInfo.spreadingFactor"), "int"),
             "frequency": to_double(F.col("_env.txInfo.frequency")) / F.lit(1e6),
             "rssi": to_integral(tele("rssi"), "int"),

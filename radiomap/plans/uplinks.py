@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from radiomap.functions.values import utf8_text
 from radiomap.operators import gateways as gw
 from radiomap.operators.grid import cell_centre, number_cells
-from radiomap.operators.uplinks import READING_COLUMNS, accepted, rejected, to_long
+from radiomap.operators.uplinks import READING_COLUMNS, READING_TYPES, accepted, rejected, to_long
 from radiomap.session import run_folder
 from radiomap.sources.messages import read_message_stream, read_messages
 from radiomap.sources.store import append_new, line_protocol, read_store, with_date
@@ -19,6 +19,9 @@ from radiomap.streaming import live
 from radiomap.streaming.ingest import STORE_KEY, UPLINK_TOPIC, classify_log, run_ingest
 
 READING_KEYED = ["partition", "offset", *READING_COLUMNS]
+# Declared, since a store that no message has reached yet has no files to take them from.
+STORED_READINGS = f"partition int, offset bigint, {READING_TYPES}, date date"
+STORED_REJECTS = "partition int, offset bigint, timestamp timestamp, reject_reason string, date date"
 
 
 def _run_stream_ingest(spark: SparkSession, data_dir: str, folder: str, stats: bool = False,
@@ -44,19 +47,19 @@ def _run_stream_ingest(spark: SparkSession, data_dir: str, folder: str, stats: b
 def ingest_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uplink log into the readings store; return what the store holds."""
     paths = _run_stream_ingest(spark, data_dir, run_folder(spark, "ingest"))
-    return spark.read.parquet(paths["readings"]).select(*READING_KEYED)
+    return spark.read.schema(STORED_READINGS).parquet(paths["readings"]).select(*READING_KEYED)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejects table the uplink ingest writes beside the readings."""
     paths = _run_stream_ingest(spark, data_dir, run_folder(spark, "ingest"))
-    return spark.read.parquet(paths["rejects"]).select("partition", "offset", "timestamp", "reject_reason")
+    return spark.read.schema(STORED_REJECTS).parquet(paths["rejects"]).select("partition", "offset", "timestamp", "reject_reason")
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest as soon as its first batch runs, restart it, return the store."""
     paths = _run_stream_ingest(spark, data_dir, run_folder(spark, "ingest-resume"), stop_early=True)
-    return spark.read.parquet(paths["readings"]).select(*READING_KEYED)
+    return spark.read.schema(STORED_READINGS).parquet(paths["readings"]).select(*READING_KEYED)
 
 
 def ingest_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +112,7 @@ def write_readings_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings to a date-partitioned store; return what it holds."""
     path = run_folder(spark, "store")
     append_new(with_date(uplink_readings(spark, data_dir)), path, STORE_KEY)
-    return spark.read.parquet(path).select("partition", "offset", "date", *READING_COLUMNS)
+    return spark.read.schema(STORED_READINGS).parquet(path).select("partition", "offset", "date", *READING_COLUMNS)
 
 
 def streaming_coverage_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
         "file_name",
         "line_no",
         to_integral(field("id"), "bigint").alias("id"),
-        field("gateway_id").alias("gateway_id"),
+        F.nullif(field("gateway_id"), F.lit("NaN")).alias("gateway_id"),
         to_integral(field("datarate"), "int").alias("datarate"),
         to_integral(field("snr"), "int").alias("snr"),
         to_integral(field("rssi"), "int").alias("rssi"),
