@@ -206,15 +206,11 @@ def area_by_band(raster: DataFrame, bands: Bands) -> DataFrame:
     else:
         first = band_of(F.col("_z0"), bands)
         last = band_of(F.col("_z2"), bands)
-        pairs = tri.withColumn("band", F.explode(F.sequence(first, last)))
-        lower, upper = band_lower(F.col("band"), bands), band_upper(F.col("band"), bands)
-        flat = F.col("_z0") == F.col("_z2")
-        flat_in = F.when(F.col("band") == 0, (F.col("_z0") >= lower) & (F.col("_z0") <= upper)).otherwise(
-            (F.col("_z0") > lower) & (F.col("_z0") <= upper)
-        )
-        part = F.when(flat, F.when(flat_in, F.col("_area")).otherwise(F.lit(0.0))).otherwise(
-            _below(upper) - _below(lower)
-        )
+        pairs = tri.withColumns({"_first": first, "_last": last}).withColumn("band", F.explode(F.sequence("_first", "_last")))
+        # The outer bands of a triangle take all that is left, so its parts always add up to its area.
+        upto = F.when(F.col("band") == F.col("_last"), F.col("_area")).otherwise(_below(band_upper(F.col("band"), bands)))
+        before = F.when(F.col("band") == F.col("_first"), F.lit(0.0)).otherwise(_below(band_lower(F.col("band"), bands)))
+        part = upto - before
         per = pairs.select("band", part.alias("area"))
     sums = per.groupBy("band").agg(F.sum("area").alias("area"))
     table = band_table(spark, bands)
@@ -251,8 +247,13 @@ def band_pieces(raster: DataFrame, bands: Bands, digits: int | None = None) -> D
     tri = triangles(quads(raster)).withColumns(
         {"_lo": _zmin("az", "bz", "cz"), "_hi": _zmax("az", "bz", "cz")}
     )
-    tri = tri.withColumn("band", F.explode(F.sequence(band_of(F.col("_lo"), bands), band_of(F.col("_hi"), bands))))
-    tri = tri.withColumns({"lower": band_lower(F.col("band"), bands), "upper": band_upper(F.col("band"), bands)})
+    tri = tri.withColumns({"_first": band_of(F.col("_lo"), bands), "_last": band_of(F.col("_hi"), bands)})
+    tri = tri.withColumn("band", F.explode(F.sequence("_first", "_last")))
+    # The outer bands of a triangle take all that is left, so its pieces always fill it.
+    tri = tri.withColumns({
+        "lower": F.when(F.col("band") > F.col("_first"), band_lower(F.col("band"), bands)).otherwise(F.lit(float("-inf"))),
+        "upper": F.when(F.col("band") < F.col("_last"), band_upper(F.col("band"), bands)).otherwise(F.lit(float("inf"))),
+    })
     cols = ["band", "lower", "upper", "ax", "ay", "az", "bx", "by", "bz", "cx", "cy", "cz"]
 
     def clip_batches(batches):
@@ -260,11 +261,7 @@ def band_pieces(raster: DataFrame, bands: Bands, digits: int | None = None) -> D
             rings, keep = [], []
             for r in pdf.itertuples(index=False):
                 poly = [(r.ax, r.ay, r.az), (r.bx, r.by, r.bz), (r.cx, r.cy, r.cz)]
-                if bands.constant is None:
-                    poly = _clip(poly, r.lower, True)
-                    poly = _clip(poly, r.upper, False) if poly else poly
-                    if r.band > 0 and poly and max(p[2] for p in poly) <= r.lower:
-                        poly = []
+                poly = _clip(_clip(poly, r.lower, True), r.upper, False)
                 pts = []
                 for x, y, _ in poly:
                     pt = [float(x), float(y)] if digits is None else [round(float(x), digits), round(float(y), digits)]
