@@ -1,85 +1,62 @@
-"""A small exact Delaunay triangulation for one tile of lattice points.
+"""The Delaunay triangle around a point, found without triangulating anything else.
 
-Points have integer coordinates, so the orientation and in-circle tests are
-exact integer arithmetic; co-circular points (common on a lattice) are
-resolved consistently by the strict in-circle test.  This is the per-tile
-step of :func:`radiomap.operators.surface.interpolate`; Spark assigns the
-tiles and runs them in parallel.
+Lift every cell to its squared distance from the point. Of all triangles of cells that hold the point, the Delaunay
+triangle is the one whose lifted plane is lowest there. This is a linear programme with three unknown weights: a cell below
+the plane (inside the triangle's circle) takes the place of a corner until there is none. Any part of the cells can
+improve a triangle, so tasks work on their own cells.
 """
 
 from __future__ import annotations
 
+import numpy as np
 
-def _orient(a, b, c) -> int:
-    return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
-
-
-def _in_circle(a, b, c, d) -> bool:
-    """True when ``d`` lies strictly inside the circle through ``a, b, c`` (counter-clockwise)."""
-    adx, ady = a[0] - d[0], a[1] - d[1]
-    bdx, bdy = b[0] - d[0], b[1] - d[1]
-    cdx, cdy = c[0] - d[0], c[1] - d[1]
-    det = (
-        (adx * adx + ady * ady) * (bdx * cdy - cdx * bdy)
-        - (bdx * bdx + bdy * bdy) * (adx * cdy - cdx * ady)
-        + (cdx * cdx + cdy * cdy) * (adx * bdy - bdx * ady)
-    )
-    return det > 0
-
-
-def triangulate(points: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """Bowyer-Watson triangulation; returns counter-clockwise index triples.
-
-    Triangles touching the enclosing super-triangle are removed, so the
-    result covers the convex hull of ``points``.
-    """
-    n = len(points)
-    if n < 3:
-        return []
-    xs = [p[0] for p in points]
-    ys = [p[1] for p in points]
-    span = max(max(xs) - min(xs), max(ys) - min(ys), 1)
-    cx, cy = (max(xs) + min(xs)) // 2, (max(ys) + min(ys)) // 2
-    far = span * 1_000_000
-    pts = list(points) + [(cx - 3 * far, cy - 3 * far), (cx + 3 * far, cy - 3 * far), (cx, cy + 3 * far)]
-    tris = {(n, n + 1, n + 2)}
-    for idx in range(n):
-        p = pts[idx]
-        bad = [t for t in tris if _in_circle(pts[t[0]], pts[t[1]], pts[t[2]], p)]
-        edges: dict[tuple[int, int], int] = {}
-        for t in bad:
-            for e in ((t[0], t[1]), (t[1], t[2]), (t[2], t[0])):
-                key = (min(e), max(e))
-                edges[key] = edges.get(key, 0) + 1
-        for t in bad:
-            tris.discard(t)
-        boundary = set()
-        for t in bad:
-            for e in ((t[0], t[1]), (t[1], t[2]), (t[2], t[0])):
-                if edges[(min(e), max(e))] == 1:
-                    boundary.add(e)
-        for a, b in boundary:
-            if _orient(pts[a], pts[b], p) > 0:
-                tris.add((a, b, idx))
-            elif _orient(pts[a], pts[b], p) < 0:
-                tris.add((b, a, idx))
-    return [t for t in tris if max(t) < n]
-
-
-def circumcircle(a, b, c) -> tuple[float, float, float]:
-    """Centre and radius of the circle through three points."""
-    ax, ay = a
-    bx, by = b
-    cx, cy = c
-    d = 2.0 * (ax * (by - cy) + bx * (cy - ay) + cx * (ay - by))
-    ux = ((ax * ax + ay * ay) * (by - cy) + (bx * bx + by * by) * (cy - ay) + (cx * cx + cy * cy) * (ay - by)) / d
-    uy = ((ax * ax + ay * ay) * (cx - bx) + (bx * bx + by * by) * (ax - cx) + (cx * cx + cy * cy) * (bx - ax)) / d
-    r = ((ax - ux) ** 2 + (ay - uy) ** 2) ** 0.5
-    return ux, uy, r
-
-
-def barycentric(a, b, c, p) -> tuple[float, float, float]:
-    det = (b[1] - c[1]) * (a[0] - c[0]) + (c[0] - b[0]) * (a[1] - c[1])
-    wa = ((b[1] - c[1]) * (p[0] - c[0]) + (c[0] - b[0]) * (p[1] - c[1])) / det
-    wb = ((c[1] - a[1]) * (p[0] - c[0]) + (a[0] - c[0]) * (p[1] - c[1])) / det
-    return wa, wb, 1.0 - wa - wb
+#: A triangle's corners as ``x0, y0, x1, y1, x2, y2``.
+Triangle = tuple[float, ...]
+
+
+def lifted(point: tuple[float, float], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distances from the point; a tiny term of the cell's own decides between cells on one circle, alike in every run."""
+    own = (0.7548776662466927 * x + 0.5698402909980532 * y) % 1
+    return (x - point[0]) ** 2 + (y - point[1]) ** 2 + 1e-6 * own**2
+
+
+def corner_matrix(point: tuple[float, float], triangle: Triangle) -> np.ndarray:
+    x, y = np.array(triangle).reshape(3, 2).T
+    return np.array([np.ones(3), x - point[0], y - point[1]])
+
+
+def weights(point: tuple[float, float], triangle: Triangle) -> np.ndarray:
+    """The share of each corner in the point; all are positive inside the triangle."""
+    return np.linalg.solve(corner_matrix(point, triangle), [1.0, 0.0, 0.0])
+
+
+def plane(point: tuple[float, float], triangle: Triangle) -> np.ndarray:
+    """The lifted plane: its height at the point, and its slopes."""
+    x, y = np.array(triangle).reshape(3, 2).T
+    return np.linalg.solve(corner_matrix(point, triangle).T, lifted(point, x, y))
+
+
+def first_triangle(point: tuple[float, float], hull: list[tuple[float, float]]) -> Triangle:
+    """The triangle that holds the point when the hull is cut into a fan from its first corner."""
+    fan = [(*hull[0], *hull[k], *hull[k + 1]) for k in range(1, len(hull) - 1)]
+    return max(fan, key=lambda triangle: weights(point, triangle).min())
+
+
+def tightened(point: tuple[float, float], triangle: Triangle, x: np.ndarray, y: np.ndarray) -> Triangle:
+    """The Delaunay triangle that holds the point, of the given triangle's corners and the cells ``x, y``."""
+    heights = lifted(point, x, y)
+    while len(x):
+        height, slope_x, slope_y = plane(point, triangle)
+        above = heights - (height + slope_x * (x - point[0]) + slope_y * (y - point[1]))
+        lowest = int(np.argmin(above))
+        entering = float(x[lowest]), float(y[lowest])
+        corners = [triangle[k : k + 2] for k in (0, 2, 4)]
+        rounding = 1e-11 * (1 + np.square(corner_matrix(point, triangle)).max())
+        if above[lowest] >= -rounding or entering in corners:
+            break
+        # The corner whose weight is used up first leaves, so the point stays inside.
+        shares = np.linalg.solve(corner_matrix(point, triangle), [1.0, entering[0] - point[0], entering[1] - point[1]])
+        steps = [max(w, 0.0) / s if s > 1e-12 else np.inf for w, s in zip(weights(point, triangle), shares)]
+        corners[int(np.argmin(steps))] = entering
+        triangle = tuple(v for corner in corners for v in corner)
+    return triangle

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiomap.session import cut_lineage
+from radiomap.session import cut_lineage, saved
 
 # Study area of the survey: latitude and longitude bounds, both exclusive.
 STUDY_LAT = (46.75, 46.81)
@@ -76,7 +76,7 @@ def number_cells(cells: DataFrame, name: str = "geo_id") -> DataFrame:
     local = F.row_number().over(Window.partitionBy("iy").orderBy("ix")) - 1
     return (
         cells.withColumn("_local", local)
-        .join(F.broadcast(offsets), "iy")
+        .join(offsets, "iy")
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long"))
         .drop("_local", "_off")
     )
@@ -131,7 +131,7 @@ def cell_stats_by_time(
     One hash aggregation reduces the readings to a row per cell and gateway
     (sums, counts, earliest time).  A cell's first gateway is the one with
     the earliest time; only when two gateways share that time are the tied
-    readings read again, joined by broadcast to the few tied cells, and
+    readings read again, joined to the few tied cells, and
     ordered by ``ties``.
     """
     per_gateway = indexed.groupBy("iy", "ix", "gateway_id").agg(
@@ -153,8 +153,7 @@ def cell_stats_by_time(
     chosen = firsts.where(F.col("_k") == 1).select("iy", "ix", "gateway_id")
     tied = firsts.where(F.col("_k") > 1).select("iy", "ix", "gateway_id", F.col("_t").alias(time))
     if tied.limit(1).count() > 0:
-        # Tied cells are a subset of the cell table, so the broadcast is bounded by the grid.
-        rows = indexed.join(F.broadcast(tied), ["iy", "ix", "gateway_id", time])
+        rows = indexed.join(saved(tied, "tied-cells"), ["iy", "ix", "gateway_id", time])
         broken = rows.groupBy("iy", "ix").agg(
             F.min_by("gateway_id", F.struct(*ties)).alias("gateway_id")
         )
@@ -237,28 +236,24 @@ def grid_extent(cells: DataFrame) -> DataFrame:
     )
 
 
-def cell_matrix(indexed: DataFrame, value: str = "rssi", max_width: int = 100_000) -> DataFrame:
+def cell_matrix(indexed: DataFrame, value: str = "rssi") -> DataFrame:
     """Dense latitude-by-longitude matrix of cell means over the observed grid lines.
 
     The axes are the grid lines on which some reading has a value.  The
-    longitude axis (one entry per observed grid column, bounded by the grid's
-    width) is read into the plan as a literal array; every latitude line then
-    generates its matrix row locally, and the cell means arrive by an
-    equi-join on ``(iy, ix)``.
+    longitude axis is one row that holds an array; every latitude line takes it
+    along and generates its matrix row locally, and the cell means arrive by
+    an equi-join on ``(iy, ix)``.
     """
     valued = indexed.where(F.col(value).isNotNull())
     # The cell means are small next to the readings; they are kept for the
     # axis and for the matrix itself.
     means = cut_lineage(valued.groupBy("iy", "ix").agg(F.avg(value).alias(value)))
-    cols = sorted(r["ix"] for r in means.select("ix").distinct().collect())
-    if len(cols) > max_width:
-        raise ValueError(f"cell matrix would have {len(cols)} columns, more than {max_width}")
+    lon_axis = means.agg(F.array_sort(F.collect_set("ix")).alias("columns"))
     # One row per observed grid line; bounded by the grid's height.
     lat_axis = means.select("iy").distinct().withColumn(
         "row_index", (F.row_number().over(Window.orderBy("iy")) - 1).cast("int")
     )
-    col_axis = F.array(*[F.lit(c).cast("long") for c in cols]) if cols else F.array().cast("array<bigint>")
-    grid = lat_axis.select("iy", "row_index", F.posexplode(col_axis).alias("col_index", "ix"))
+    grid = lat_axis.crossJoin(lon_axis).select("iy", "row_index", F.posexplode("columns").alias("col_index", "ix"))
     centre = cell_centre()
     return (
         grid.join(means, ["iy", "ix"], "left")

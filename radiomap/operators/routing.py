@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from radiomap.functions.values import utf8_text
 
 SEPARATOR = ">>>"
-# Rule tables larger than this are joined by shuffle instead of broadcast.
-BROADCAST_RULES = 100_000
+# Each rule is copied to this many parts, so that a busy topic is spread over as many tasks if the join shuffles.
+SALTS = 16
 
 
 def parse_rules(rules: DataFrame, text: str = "rule") -> DataFrame:
@@ -55,18 +55,15 @@ def checked_rules(rules: DataFrame) -> DataFrame:
     return parsed
 
 
-def route(messages: DataFrame, rules: DataFrame, topic: str = "topic", payload: str = "payload",
-          n_rules: int | None = None) -> DataFrame:
+def route(messages: DataFrame, rules: DataFrame, topic: str = "topic", payload: str = "payload") -> DataFrame:
     """One row per (message, matching rule): ``topic`` is the target, ``key`` NULL.
 
-    ``rules`` is a checked rule table.  It is broadcast when it holds at most
-    :data:`BROADCAST_RULES` rules (pass ``n_rules`` when known), which keeps
-    routing a narrow, shuffle-free step for tables and streams alike.
+    ``rules`` is a checked rule table.  The messages of a topic are dealt into
+    :data:`SALTS` parts, and every part meets a copy of the topic's rules.
     """
-    if n_rules is None:
-        n_rules = rules.count()
-    side = F.broadcast(rules) if n_rules <= BROADCAST_RULES else rules
-    joined = messages.join(side, messages[topic] == side["source_topic"], "inner")
+    side = rules.withColumn("rule_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = messages.withColumn("message_part", F.pmod(F.xxhash64(*messages.columns), F.lit(SALTS)).cast("int"))
+    joined = dealt.join(side, (dealt[topic] == side["source_topic"]) & (F.col("message_part") == F.col("rule_part")))
     value = utf8_text(F.col(payload)) if dict(messages.dtypes)[payload] == "binary" else F.col(payload)
     return joined.select(
         *[c for c in messages.columns if c not in (topic, payload)],

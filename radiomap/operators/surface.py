@@ -10,12 +10,11 @@ a pair of equi-joins:
    three, from the triangle they form.  The circle through a rectangle's
    corners holds no other lattice point, so these triangles are Delaunay.
 2. Nodes outside the convex hull of the cells are NULL.  The hull depends
-   only on the first and last cell of each grid row, a small aggregate.
-3. The remaining nodes lie in gaps of the grid.  They are grouped into
-   tiles; each tile triangulates the cells within a halo around it and
-   keeps a node's value only when the circumcircle of its triangle lies
-   inside the halo, so no cell outside the tile could have changed it.
-   Nodes still open are retried with a doubled halo.
+   only on the first and last cell of each grid row.
+3. The remaining nodes lie in gaps of the grid.  For each of them, the tasks
+   search the cells at the edges of gaps for the Delaunay triangle around it.
+
+The driver holds the mesh nodes that lie in gaps and the corners of the hull, never the cells.
 """
 
 from __future__ import annotations
@@ -26,16 +25,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiomap.operators.delaunay import barycentric, circumcircle, triangulate
+from radiomap.operators.delaunay import Triangle, first_triangle, plane, tightened, weights
 from radiomap.operators.grid import LAT_RATIO, STEP
 from radiomap.session import cut_lineage
 
 # Distance in degrees within which a node on the hull counts as inside it.
 HULL_TOLERANCE = 1e-9
-# Tiles of this many lattice units per side (latitude steps); the first halo has the same width.
-TILE = 64
-# A tile may triangulate at most this many cells.
-MAX_TILE_POINTS = 200_000
 
 
 def regular_mesh(extent: DataFrame, nx: int = 20, ny: int = 20) -> DataFrame:
@@ -80,13 +75,17 @@ def convex_hull(points: list[tuple[float, float]]) -> list[tuple[float, float]]:
     return lower[:-1] + upper[:-1]
 
 
-def hull_of_cells(points: DataFrame) -> list[tuple[float, float]]:
-    """The hull of the cell centres, from each grid row's first and last cell."""
-    rows = points.groupBy("iy").agg(
-        F.min_by("x", "ix").alias("x0"), F.max_by("x", "ix").alias("x1"), F.first("y").alias("y")
-    ).collect()
-    ends = [(r["x0"], r["y"]) for r in rows] + [(r["x1"], r["y"]) for r in rows]
-    return convex_hull(ends)
+def hull_of_cells(points: DataFrame, ratio: int) -> list[tuple[float, float]]:
+    """The hull of the cells in lattice coordinates, which are exact, from each grid row's first and last cell."""
+    rows = points.groupBy("iy").agg(F.min("ix").alias("first"), F.max("ix").alias("last"))
+    ends = rows.select(F.explode(F.array(*[(F.col(c) * ratio).cast("double") for c in ("first", "last")])).alias("x"), F.col("iy").cast("double").alias("y"))
+
+    def outermost(batches):
+        for batch in batches:
+            yield pd.DataFrame(convex_hull(list(zip(batch["x"], batch["y"]))), columns=["x", "y"], dtype=float)
+
+    # Each task keeps the corners of its own part.
+    return convex_hull([(r["x"], r["y"]) for r in ends.mapInPandas(outermost, "x double, y double").collect()])
 
 
 def inside_hull(hull: list[tuple[float, float]], x: Column, y: Column) -> Column:
@@ -126,16 +125,16 @@ def _rectangle_value() -> Column:
 
 
 def interpolate(cells: DataFrame, mesh: DataFrame, value: str = "rssi", step: float = STEP,
-                lat_ratio: float = LAT_RATIO, tile: int = TILE) -> DataFrame:
+                lat_ratio: float = LAT_RATIO) -> DataFrame:
     """``(j, i, y, x, z)``: the linear interpolant of the cell means at each mesh node."""
     spark = cells.sparkSession
     unit = step * lat_ratio
     # Lattice coordinates: X = 2 ix and Y = iy in units of the latitude step.
     ratio = round(1 / lat_ratio)
-    points = cells.where(F.col(value).isNotNull()).select(
+    points = cut_lineage(cells.where(F.col(value).isNotNull()).select(
         "iy", "ix", F.col("lon_mod").alias("x"), F.col("lat_mod").alias("y"), F.col(value).alias("z")
-    ).cache()
-    hull = hull_of_cells(points)
+    ))
+    hull = hull_of_cells(points, ratio)
     if len(hull) < 3:
         return cut_lineage(mesh.select("j", "i", "y", "x", F.lit(None).cast("double").alias("z")))
 
@@ -145,7 +144,7 @@ def interpolate(cells: DataFrame, mesh: DataFrame, value: str = "rssi", step: fl
         {"ix0": F.floor(gx + eps).cast("long"), "iy0": F.floor(gy + eps).cast("long")}
     ).withColumns(
         {"u": F.greatest(gx - F.col("ix0"), F.lit(0.0)), "v": F.greatest(gy - F.col("iy0"), F.lit(0.0)),
-         "in_hull": inside_hull(hull, F.col("x"), F.col("y"))}
+         "in_hull": inside_hull([(x * unit, y * unit) for x, y in hull], F.col("x"), F.col("y"))}
     )
     corners = located.select(
         "j", "i",
@@ -163,70 +162,56 @@ def interpolate(cells: DataFrame, mesh: DataFrame, value: str = "rssi", step: fl
     # The mesh is small and read several times below; materialise it once.
     valued = cut_lineage(valued)
     done = valued.where(~F.col("in_hull") | F.col("z").isNotNull()).select("j", "i", "y", "x", "z")
-    pending = valued.where(F.col("in_hull") & F.col("z").isNull()).select("j", "i", "y", "x")
-    if pending.limit(1).count() == 0:
+    pending = valued.where(F.col("in_hull") & F.col("z").isNull()).select("j", "i", "y", "x").collect()
+    if not pending:
         return cut_lineage(done)
+    nodes = [(r["x"] / unit, r["y"] / unit) for r in pending]
+    triangles = gap_triangles(edge_cells(points), nodes, hull, ratio)
+    shares = [
+        (r["j"], r["i"], r["y"], r["x"], round(t[2 * k + 1]), round(t[2 * k] / ratio), float(share))
+        for r, node, t in zip(pending, nodes, triangles) for k, share in enumerate(weights(node, t))
+    ]
+    shares = spark.createDataFrame(shares, "j int, i int, y double, x double, iy long, ix long, share double")
+    parts = F.array_sort(F.collect_list(F.col("share") * F.col("z")))
+    filled = shares.join(points.select("iy", "ix", "z"), ["iy", "ix"]).groupBy("j", "i", "y", "x").agg(
+        F.aggregate(parts, F.lit(0.0), lambda total, part: total + part).alias("z")
+    )
+    return cut_lineage(done.unionByName(filled))
+
 
-    bounds = points.agg(F.min("iy"), F.max("iy"), F.min("ix"), F.max("ix")).first()
-    extent = (ratio * bounds[2], ratio * bounds[3], bounds[0], bounds[1])
-    results = [done]
-    halo = tile
+def edge_cells(points: DataFrame) -> DataFrame:
+    """The cells that lack one of their eight neighbours. Only these can be corners of a triangle in a gap."""
+    around = F.sequence(F.lit(-1), F.lit(1))
+    reached = points.select("iy", "ix", F.explode(around).alias("up")).select("iy", "ix", "up", F.explode(around).alias("right"))
+    reached = reached.select((F.col("iy") + F.col("up")).alias("iy"), (F.col("ix") + F.col("right")).alias("ix"), ((F.col("up") == 0) & (F.col("right") == 0)).alias("own"))
+    near = reached.groupBy("iy", "ix").agg(F.count("*").alias("cells"), F.max("own").alias("own"))
+    return cut_lineage(near.where("own and cells < 9").select("iy", "ix"))
+
+
+def gap_triangles(cells: DataFrame, nodes: list[tuple[float, float]], hull: list[tuple[float, float]], ratio: int) -> list[Triangle]:
+    """The Delaunay triangle of the cells around each node, in lattice coordinates.
+
+    Every task improves the triangles with its own cells; the best of each node goes into the next round, until no task finds
+    a better one. No task needs more than one batch of cells at a time.
+    """
+    triangles = [first_triangle(node, hull) for node in nodes]
     while True:
-        last = (halo >= max(extent[1] - extent[0], extent[3] - extent[2]) + 2 * tile)
-        solved = cut_lineage(_solve_gaps(spark, points, pending, unit, ratio, tile, halo, extent, last))
-        results.append(solved.where(F.col("ok")).select("j", "i", "y", "x", "z"))
-        pending = solved.where(~F.col("ok")).select("j", "i", "y", "x")
-        if last or pending.limit(1).count() == 0:
-            break
-        halo *= 2
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return cut_lineage(out)
-
-
-def _solve_gaps(spark, points: DataFrame, pending: DataFrame, unit: float, ratio: int, tile: int, halo: int,
-                extent: tuple, accept_all: bool) -> DataFrame:
-    """One round of tile triangulation for the open nodes."""
-    X = F.col("x") / F.lit(unit)
-    Y = F.col("y") / F.lit(unit)
-    nodes = pending.withColumns({"tx": F.floor(X / tile).cast("long"), "ty": F.floor(Y / tile).cast("long")})
-    px, py = F.col("ix") * ratio, F.col("iy")
-    near = points.select(
-        "iy", "ix", "z",
-        F.explode(F.sequence(F.floor((px - halo) / tile), F.floor((px + halo) / tile))).alias("tx"),
-    ).select(
-        "iy", "ix", "z", "tx",
-        F.explode(F.sequence(F.floor((py - halo) / tile), F.floor((py + halo) / tile))).alias("ty"),
-    )
-    wanted = nodes.select("tx", "ty").distinct()
-    near = near.join(wanted, ["tx", "ty"], "left_semi")
-
-    def solve(key, node_pdf: pd.DataFrame, cell_pdf: pd.DataFrame) -> pd.DataFrame:
-        tx, ty = int(key[0]), int(key[1])
-        if len(cell_pdf) > MAX_TILE_POINTS:
-            raise RuntimeError(f"tile ({tx}, {ty}) would triangulate {len(cell_pdf)} cells; use a finer tile")
-        x0, x1 = tx * tile - halo, (tx + 1) * tile + halo
-        y0, y1 = ty * tile - halo, (ty + 1) * tile + halo
-        pts = [(int(a) * ratio, int(b)) for a, b in zip(cell_pdf["ix"], cell_pdf["iy"])]
-        zs = list(cell_pdf["z"])
-        tris = triangulate(pts) if len(pts) >= 3 else []
-        rows = []
-        for j, i, y, x in zip(node_pdf["j"], node_pdf["i"], node_pdf["y"], node_pdf["x"]):
-            p = (x / unit, y / unit)
-            z, ok = None, accept_all
-            for t in tris:
-                a, b, c = pts[t[0]], pts[t[1]], pts[t[2]]
-                wa, wb, wc = barycentric(a, b, c, p)
-                if min(wa, wb, wc) >= -1e-9:
-                    z = wa * zs[t[0]] + wb * zs[t[1]] + wc * zs[t[2]]
-                    ux, uy, r = circumcircle(a, b, c)
-                    inside = (max(ux - r, extent[0]) >= x0 and min(ux + r, extent[1]) <= x1
-                              and max(uy - r, extent[2]) >= y0 and min(uy + r, extent[3]) <= y1)
-                    ok = ok or inside
-                    break
-            rows.append((int(j), int(i), float(y), float(x), z, bool(ok)))
-        return pd.DataFrame(rows, columns=["j", "i", "y", "x", "z", "ok"])
-
-    schema = "j int, i int, y double, x double, z double, ok boolean"
-    return nodes.groupBy("tx", "ty").cogroup(near.groupBy("tx", "ty")).applyInPandas(solve, schema)
+        def improve(batches):
+            better = {}
+            for batch in batches:
+                x, y = batch["ix"].to_numpy(float) * ratio, batch["iy"].to_numpy(float)
+                for k, node in enumerate(nodes):
+                    old = better.get(k, triangles[k])
+                    new = tightened(node, old, x, y)
+                    if new != old:
+                        better[k] = new
+            if better:
+                heights = [plane(nodes[k], t)[0] for k, t in better.items()]
+                yield pd.DataFrame({"node": list(better), "height": heights, "triangle": [list(t) for t in better.values()]})
+
+        found = cells.mapInPandas(improve, "node int, height double, triangle array<double>")
+        found = found.groupBy("node").agg(F.min_by("triangle", F.struct("height", "triangle")).alias("triangle")).collect()
+        if not found:
+            return triangles
+        for r in found:
+            triangles[r["node"]] = tuple(r["triangle"])

@@ -24,11 +24,10 @@ def route_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _route_stream(spark: SparkSession, data_dir: str, folder: str) -> str:
-    rules = routing.checked_rules(read_table(spark, data_dir, "route_rules")).cache()
-    n_rules = rules.count()
+    rules = routing.checked_rules(read_table(spark, data_dir, "route_rules"))
     schema = read_table(spark, data_dir, "mqtt_inbox").schema
     inbox = spark.readStream.schema(schema).option("pathGlobFilter", "mqtt_inbox.parquet").parquet(data_dir)
-    routed = routing.route(inbox.select("msg_id", "topic", "payload", "arrived_at"), rules, n_rules=n_rules)
+    routed = routing.route(inbox.select("msg_id", "topic", "payload", "arrived_at"), rules)
     sink = f"{folder}/topics"
     query = (
         routed.writeStream.format("parquet").partitionBy("topic")

@@ -53,6 +53,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/radiomap-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df, name: str):
+    """``df`` written to the shared work folder and read back.
+
+    Spark knows the size of a file. In later joins it therefore sends a small table to every task and shuffles a
+    large one, without a hint.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 

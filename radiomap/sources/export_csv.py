@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiomap.functions.values import strip_blanks, to_double, to_integral
+from radiomap.session import saved
 
 # The eight analysis columns a readings export must carry, by header name.
 REQUIRED_COLUMNS = ("id", "gateway_id", "datarate", "snr", "rssi", "freq", "latitude", "longitude")
@@ -65,42 +66,29 @@ def header_positions(lines: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     )
 
 
-# Header tables up to this many files are broadcast to the line scan; larger
-# ones are joined by a shuffle with the lines of each file spread over salts.
-BROADCAST_FILES = 1_000_000
+# Each header is copied to this many parts, so that a large file is spread over as many tasks if the join shuffles.
 SALTS = 64
 
 
-def check_headers(positions: DataFrame, required=REQUIRED_COLUMNS) -> int:
-    """Fail before any reading is produced if a file lacks a required column.
-
-    Returns the number of files, which decides how headers meet the lines.
-    """
+def check_headers(positions: DataFrame, required=REQUIRED_COLUMNS) -> None:
+    """Fail before any reading is produced if a file lacks a required column."""
     missing = F.concat_ws(",", *[F.when(F.col(f"pos_{n}") == 0, F.lit(n)) for n in required])
-    summary = positions.select("file_name", missing.alias("missing")).agg(
-        F.count(F.lit(1)).alias("files"),
-        F.min_by("file_name", F.when(F.col("missing") != "", F.col("file_name"))).alias("bad_file"),
-        F.min_by("missing", F.when(F.col("missing") != "", F.col("file_name"))).alias("bad_columns"),
+    bad = positions.select("file_name", missing.alias("missing")).where("missing <> ''").agg(
+        F.min("file_name").alias("file_name"), F.min_by("missing", "file_name").alias("columns")
     ).first()
-    if summary["bad_file"] is not None:
-        raise ValueError(f"export file {summary['bad_file']!r} lacks required column(s): {summary['bad_columns']}")
-    return summary["files"]
+    if bad["file_name"] is not None:
+        raise ValueError(f"export file {bad['file_name']!r} lacks required column(s): {bad['columns']}")
 
 
-def join_headers(data: DataFrame, positions: DataFrame, n_files: int | None) -> DataFrame:
+def join_headers(data: DataFrame, positions: DataFrame) -> DataFrame:
     """Attach each line's header positions.
 
-    A file can hold a large share of all lines, so a plain shuffle join on
-    the file name could send one file to one task.  Up to
-    :data:`BROADCAST_FILES` files the header table is broadcast; beyond that
-    every header row is copied to :data:`SALTS` salts and each line takes the
-    salt of its line number, spreading a large file over many tasks.
+    A file can hold a large share of all lines, so its lines are dealt into
+    :data:`SALTS` parts by line number, and every part meets a copy of the header.
     """
-    if n_files is not None and n_files <= BROADCAST_FILES:
-        return data.join(F.broadcast(positions), "file_name")
-    salted = positions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    headers = positions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     lines = data.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(SALTS)))
-    return lines.join(salted, ["file_name", "_salt"]).drop("_salt")
+    return lines.join(headers, ["file_name", "_salt"]).drop("_salt")
 
 
 def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: bool = True) -> DataFrame:
@@ -109,8 +97,9 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
     Returns ``file_name, line_no, id BIGINT, gateway_id, datarate INT, snr INT,
     rssi INT, frequency DOUBLE (MHz, from freq), latitude, longitude``.
     """
-    positions = header_positions(lines, required)
-    n_files = check_headers(positions, required) if check else None
+    positions = saved(header_positions(lines, required), "export-headers")
+    if check:
+        check_headers(positions, required)
     # Lines are split and their fields trimmed before the header join.  The
     # split is produced by a one-row generator: the optimizer never pushes a
     # condition on a generator's output below it, so no later filter can
@@ -122,7 +111,7 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
         .where(F.col("text") != "")
         .select("file_name", "line_no", F.inline(F.array(split)))
     )
-    joined = join_headers(data, positions, n_files)
+    joined = join_headers(data, positions)
 
     def field(name: str) -> Column:
         return strip_blanks(F.get(F.col("f"), F.col(f"pos_{name}") - 1))

@@ -43,16 +43,19 @@ def with_date(df: DataFrame, time: str = "time", name: str = "date") -> DataFram
 def append_new(df: DataFrame, path: str, keys: list[str], partition: str = "date") -> None:
     """Append the rows of ``df`` whose key is not yet stored under ``path``.
 
-    Only the key columns of the date partitions that ``df`` touches are read
-    back (the list of those dates is small: one entry per calendar day).
+    Stored keys are read back only from the dates that ``df`` touches and only
+    between its smallest and largest keys. Parquet skips files outside these
+    bounds, so the cost follows the size of a batch rather than that of the store.
     """
     spark = df.sparkSession
     existing = read_store(spark, path)
     if existing is not None:
-        dates = [r[0] for r in df.select(partition).distinct().collect()]
+        dates, *bounds = df.agg(F.collect_set(partition), *[end(k) for k in keys for end in (F.min, F.max)]).first()
         if dates:
-            stored = existing.where(F.col(partition).isin(dates)).select(partition, *keys)
-            df = df.join(stored, [partition, *keys], "left_anti")
+            stored = existing.where(F.col(partition).isin(dates))
+            for key, low, high in zip(keys, bounds[::2], bounds[1::2]):
+                stored = stored.where(F.col(key).between(low, high))
+            df = df.join(stored.select(partition, *keys), [partition, *keys], "left_anti")
     df.write.mode("append").partitionBy(partition).parquet(path)
 
 

@@ -100,13 +100,13 @@ def test_archive_stream(spark, sf001, scratch):
     assert spark.read.text(f"{scratch}/archive").count() == n
 
 
-def test_salted_header_join_matches_broadcast(spark, sf001):
+def test_every_line_meets_its_header_once(spark, sf001):
     from radiomap.sources.export_csv import header_positions, join_headers
 
     lines = spark.read.parquet(f"{sf001}/export_lines.parquet").where("line_no > 1").select("file_name", "line_no")
     pos = header_positions(spark.read.parquet(f"{sf001}/export_lines.parquet"))
-    a = sorted(tuple(r) for r in join_headers(lines, pos, 1).collect())
-    b = sorted(tuple(r) for r in join_headers(lines, pos, None).collect())
+    a = sorted(tuple(r) for r in join_headers(lines, pos).collect())
+    b = sorted(tuple(r) for r in lines.join(pos, "file_name").collect())
     assert a == b and len(a) == lines.count()
 
 

@@ -1,13 +1,15 @@
 """Surface and contour laws on small hand-built grids."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from radiomap.operators import contours as ct
+from radiomap.operators.delaunay import weights
 from radiomap.operators.grid import grid_extent
-from radiomap.operators.surface import interpolate, regular_mesh
+from radiomap.operators.surface import convex_hull, gap_triangles, interpolate, regular_mesh
 from radiomap.plans import surface
 
 
@@ -135,15 +137,37 @@ def test_dissolved_hole(spark):
     assert len(high) == 1 and len(high[0]) == 1 and abs(ct._ring_area(high[0][0]) - 0.75) < 1e-9
 
 
-def test_surface_does_not_depend_on_tile_size(spark, sf001):
-    from radiomap.plans.survey import coverage_cells
-
-    cells = coverage_cells(spark, sf001)
-    mesh = regular_mesh(grid_extent(cells), 20, 20)
-    one = {(r["j"], r["i"]): r["z"] for r in interpolate(cells, mesh, tile=64).collect()}
-    many = {(r["j"], r["i"]): r["z"] for r in interpolate(cells, mesh, tile=2).collect()}
-    assert one.keys() == many.keys()
-    for k, z in one.items():
-        assert (z is None) == (many[k] is None), k
-        if z is not None:
-            assert abs(z - many[k]) < 1e-9, k
+def circle_is_empty(corners, points):
+    """Whether no point lies inside the circle through three corners, in exact integers."""
+    (ax, ay), (bx, by), (cx, cy) = corners
+    turn = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+
+    def inside(px, py):
+        rows = [(x - px, y - py, (x - px) ** 2 + (y - py) ** 2) for x, y in corners]
+        (a, b, c), (d, e, f), (g, h, i) = rows
+        return (a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)) * (1 if turn > 0 else -1) > 0
+
+    return turn != 0 and not any(inside(x, y) for x, y in points)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_gap_triangles_are_delaunay(spark, partitions):
+    draw = random.Random(5)
+    cells = sorted({(draw.randrange(60), draw.randrange(30)) for _ in range(150)} | {(0, 0), (0, 29), (59, 0), (59, 29)})
+    df = spark.createDataFrame(cells, "iy long, ix long").repartition(partitions)
+    nodes = [(draw.uniform(0, 58), draw.uniform(0, 59)) for _ in range(60)]
+    points = [(2 * ix, iy) for iy, ix in cells]
+    for node, triangle in zip(nodes, gap_triangles(df, nodes, convex_hull([(float(x), float(y)) for x, y in points]), 2)):
+        corners = [(round(triangle[k]), round(triangle[k + 1])) for k in (0, 2, 4)]
+        assert set(corners) <= set(points) and circle_is_empty(corners, points)
+        assert weights(node, triangle).min() > -1e-9
+
+
+def test_large_grid_with_gaps(spark):
+    side = spark.range(320).select(F.col("id").alias("a"))
+    cells = side.crossJoin(side.select(F.col("a").alias("b"))).where("not (a between 100 and 220 and b between 90 and 200) and (a * 7 + b * 13) % 11 > 0")
+    cells = cells.select((F.col("a") + 6200).alias("iy"), (F.col("b") + 400).alias("ix"))
+    cells = cells.select("iy", "ix", (F.col("iy") * 0.0075).alias("lat_mod"), (F.col("ix") * 0.015).alias("lon_mod"), (2.0 * F.col("ix") + 3.0 * F.col("iy")).alias("rssi"))
+    got = interpolate(cells, regular_mesh(grid_extent(cells), 20, 20)).collect()
+    assert len(got) == 400 and sum(r["z"] is not None for r in got) > 390
+    assert all(r["z"] is None or abs(r["z"] - 2 * r["x"] / 0.015 - 3 * r["y"] / 0.0075) < 1e-5 for r in got)
