@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from radiomap.llm.rows import settled, text_or_empty, without_keys, words_of
 
-#: Offsets of the word pairs that each mask looks at; the words between them may differ.
-MASKS = ((0, 3, 6), (0, 2, 5))
-#: Words that a seed spans.
+#: Offsets of the words that each mask looks at; the words between them may differ. Wherever the words of a region are
+#: replaced, if enough are left for ``LEAST_SHARE``, one of the masks finds a place in it where all of its words are intact.
+MASKS = ((0, 1, 2, 4), (0, 3, 4, 5), (0, 2, 5, 6))
+#: Words that an item or a text has at least.
 SPAN = 8
 #: Words compared at a time, and the least share of them that must be equal.
 REGION = 13
@@ -25,20 +26,19 @@ LEAST_SHARE = 0.75
 MOST_SENT_SEEDS = 1_000_000
 
 
-def masked(mask: tuple[int, int, int]) -> Callable[[Column, Column], Column]:
-    """The seed of one mask, from the word pair at a place."""
-    _, second, third = mask
-    return lambda pair, i: F.xxhash64(F.lit(second), pair, F.get("pairs", i + second), F.get("pairs", i + third))
+def masked(mask: tuple[int, ...]) -> Callable[[Column, Column], Column]:
+    """The seed of one mask, from the word at a place; null where the mask doesn't fit."""
+    _, *later = mask
+    seed = lambda h, i: F.xxhash64(F.lit(MASKS.index(mask)), h, *[F.get("hashes", i + x) for x in later])
+    return lambda h, i: F.when(F.get("hashes", i + later[-1]).isNotNull(), seed(h, i))
 
 
 def seeds(df: DataFrame, words: Column, *keep: str) -> DataFrame:
     """Rows of ``keep, place, seed``: each mask laid at each word where it fits."""
     df = df.select(*keep, F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    df = df.select(*keep, F.transform("hashes", lambda h, i: F.xxhash64(h, F.get("hashes", i + 1))).alias("pairs"))
-    fits = F.greatest(F.size("pairs") - SPAN + 1, F.lit(0))
-    laid = [F.slice(F.transform("pairs", masked(mask)), F.lit(1), fits) for mask in MASKS]
-    df = df.select(*keep, fits.alias("fits"), F.concat(*laid).alias("seeds"))
-    return df.select(*keep, "fits", F.posexplode_outer("seeds").alias("at", "seed")).select(*keep, (F.col("at") % F.col("fits")).alias("place"), "seed")
+    laid = F.concat(*[F.transform("hashes", masked(mask)) for mask in MASKS])
+    df = df.select(*keep, F.size("hashes").alias("n"), F.when(F.size("hashes") >= SPAN, laid).alias("seeds"))
+    return df.select(*keep, "n", F.posexplode_outer("seeds").alias("at", "seed")).where("seed is not null").select(*keep, (F.col("at") % F.col("n")).alias("place"), "seed")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
