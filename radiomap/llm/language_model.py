@@ -1,15 +1,16 @@
-"""A word-pair language model in a log-frequency Bloom filter.
+"""A word-pair language model in log-frequency Bloom filters.
 
-The filter holds, for each frequent pair of words, one entry for every power of two that its count reaches. Scoring probes
+The filters hold, for each repeated pair of words, one entry for every power of two that its count reaches. Scoring probes
 level after level until one is missing, which gives the count up to a factor of two, and mixes the pair's probability
 with the word's own.
 
-What is sent to the workers is bounded: only words and pairs that make up at least one in ``PARTS`` of the training tokens are in the
-tables, so there are ``PARTS`` of each at most, and as many filter entries, since a count of c times the least has at most c entries.
+All words and pairs that occur ``LEAST`` times are in the model. They are dealt by hash into parts of about ``PART`` entries, so
+a larger corpus has more parts, not larger ones. Tasks look up many texts in one part after another and hold one part at a time.
 """
 
 from __future__ import annotations
 
+import pickle
 import zlib
 
 import numpy as np
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from radiomap.llm.hashing import mix, text_blocks, word_hashes
 from radiomap.session import cut_lineage
 
-PARTS = 1 << 22
+#: Times that a word or pair occurs in the training texts, at least, to be in the model's parts.
+LEAST = 2
+#: Words or pairs in one part, about.
+PART = 1 << 21
 BITS_PER_ENTRY = 12
 PROBES = 8
 #: How much of a word's seen continuations is believed; the rest goes to the words' own probabilities.
@@ -29,6 +33,10 @@ TRUST = 0.5
 END = np.uint64(0x5EED5EED5EED5EED)
 #: Tokens counted inside a task before they are passed on.
 FLUSH = 1 << 22
+#: Tokens looked up together, about.
+LOOKED_UP = 1 << 20
+#: The bits of a pair's key that tell its first word. A key with no others stands for all pairs of that word.
+FIRST = np.uint64(0xFFFFFFFF00000000)
 
 
 def is_held_out(key, folds: int = 7, fold: int = 2) -> bool:
@@ -65,26 +73,44 @@ def _counted(batches, keys_of):
         yield from flush()
 
 
-def _find(sorted_hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The place of each token in the table of frequent words, or -1."""
-    if not len(sorted_hashes):
-        return np.full(len(tokens), -1)
-    at = np.minimum(np.searchsorted(sorted_hashes, tokens), len(sorted_hashes) - 1)
-    return np.where(sorted_hashes[at] == tokens, at, -1)
+def _gathered(batches):
+    """Blocks of tokens as ``_tokens`` gives them, put together to about ``LOOKED_UP`` tokens."""
+    held, size, n = ([], [], []), 0, 0
+    for batch in batches:
+        for ids, tokens, rows in _tokens(batch):
+            for kept, new in zip(held, (ids, tokens, rows + n)):
+                kept.append(new)
+            size, n = size + len(tokens), n + len(ids)
+            if size > LOOKED_UP:
+                yield sum(held[0], []), np.concatenate(held[1]), np.concatenate(held[2])
+                held, size, n = ([], [], []), 0, 0
+    if n:
+        yield sum(held[0], []), np.concatenate(held[1]), np.concatenate(held[2])
+
 
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Upper half: the first word. Lower half: the second one."""
+    return (before & FIRST) | (words >> np.uint64(32))
 
-def _pairs(places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where a frequent word follows a frequent word of the same text, and both as one number."""
-    at = np.flatnonzero((places[1:] >= 0) & (places[:-1] >= 0) & (rows[1:] == rows[:-1])) + 1
-    return at, places[at - 1].astype(np.uint64) * np.uint64(PARTS) + places[at].astype(np.uint64)
+
+class CountTable:
+    """Exact counts of keys."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.n = keys[order], counts[order]
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key; 0 for keys that are not there."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.n[at], 0)
 
 
 class CountFilter:
     """Counts of keys, each to the power of two below, in a Bloom filter."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: int):
-        self.least = least
-        levels = np.floor(np.log2(np.maximum(counts / least, 1))).astype(np.int64) + 1
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        levels = np.floor(np.log2(np.maximum(counts / LEAST, 1))).astype(np.int64) + 1
         self.size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
         bits = np.zeros(self.size, bool)
         for level in range(int(levels.max(initial=0))):
@@ -106,11 +132,46 @@ class CountFilter:
             for places in self._places(keys[left], level):
                 there &= (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
             left = left[there]
-            found[left] = self.least * 2.0**level * 1.4
+            found[left] = LEAST * 2.0**level * 1.4
             level += 1
         return found
 
 
+def _sent_parts(counts: DataFrame, kind: type) -> list:
+    """The rows ``h, n`` as broadcast tables of the given kind, dealt by hash; None for a part without rows.
+
+    Parts are built in tasks and pass through the driver one by one.
+    """
+    n_parts = 1 << (counts.count() // PART).bit_length()
+
+    def built(rows: pa.Table) -> pa.Table:
+        keys, n = (rows.column(c).to_numpy() for c in ("h", "n"))
+        return pa.table({"part": rows.column("part")[:1], "data": pa.array([pickle.dumps(kind(keys.view(np.uint64), n))], pa.binary())})
+
+    part = F.col("h").bitwiseXOR(F.shiftrightunsigned("h", 32)).bitwiseAND(F.lit(n_parts - 1).cast("long"))
+    parts = [None] * n_parts
+    for row in cut_lineage(counts.withColumn("part", part).groupBy("part").applyInArrow(built, "part long, data binary")).toLocalIterator():
+        parts[row.part] = counts.sparkSession.sparkContext.broadcast(pickle.loads(row.data))
+    return parts
+
+
+def _looked_up(keys: np.ndarray, parts: list) -> np.ndarray:
+    """The count of each key, from the part that it belongs to."""
+    keys, place = np.unique(keys, return_inverse=True)
+    part = (keys ^ (keys >> np.uint64(32))) & np.uint64(len(parts) - 1)
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(len(parts) + 1, dtype=np.uint64))
+    found = np.zeros(len(keys))
+    for i, sent in enumerate(parts):
+        at = order[ends[i] : ends[i + 1]]
+        if sent is not None and len(at):
+            found[at] = sent.value.counts(keys[at])
+            if "_path" in vars(sent):
+                # A worker would keep every part that it has read; it can read this one again from its file.
+                vars(sent).pop("_value", None)
+    return found[place]
+
+
 def text_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, one per document.
 
@@ -123,48 +184,41 @@ def text_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     total = lambda df: df.groupBy("h").agg(F.sum("n").alias("n"))
     words = cut_lineage(total(texts.mapInArrow(lambda batches: _counted(batches, lambda tokens, rows, train: tokens[train]), "h long, n long")))
     n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = n_train // PARTS + 1
-    table = words.where(F.col("n") >= max(least, 2)).toArrow()
-    hashes, counts = (table.column(c).to_numpy() for c in ("h", "n"))
-    order = np.argsort(hashes.view(np.uint64))
-    frequent = spark.sparkContext.broadcast((hashes.view(np.uint64)[order], counts[order]))
+    word_parts = _sent_parts(words.where(F.col("n") >= LEAST), CountTable)
 
     def training_pairs(tokens, rows, train):
-        return _pairs(np.where(train, _find(frequent.value[0], tokens), -1), rows)[1]
+        at = np.flatnonzero((rows[1:] == rows[:-1]) & train[1:]) + 1
+        return _pair_keys(tokens[at - 1], tokens[at])
 
-    pairs = total(texts.mapInArrow(lambda batches: _counted(batches, training_pairs), "h long, n long")).where(F.col("n") >= max(least, 2)).toArrow()
-    keys, pair_counts = pairs.column("h").to_numpy().view(np.uint64), pairs.column("n").to_numpy()
+    pairs = cut_lineage(total(texts.mapInArrow(lambda batches: _counted(batches, training_pairs), "h long, n long")).where(F.col("n") >= LEAST))
     # What the kept pairs of each first word add up to is stored like a pair of its own.
-    firsts, place = np.unique(keys // np.uint64(PARTS), return_inverse=True)
-    sums = np.bincount(place, weights=pair_counts, minlength=len(firsts))
-    model = spark.sparkContext.broadcast(CountFilter(np.concatenate([keys, ~firsts]), np.concatenate([pair_counts, sums]), max(least, 2)))
+    firsts = total(pairs.select(F.col("h").bitwiseAND(F.lit(int(FIRST.view(np.int64)))).alias("h"), "n"))
+    pair_parts = _sent_parts(pairs.union(firsts), CountFilter)
     every = float(n_train + n_words + 1)
 
     def score(batches):
-        hashes, counts = frequent.value
-        for batch in batches:
-            for ids, tokens, rows in _tokens(batch):
-                n = len(ids)
-                places = _find(hashes, tokens)
-                known = places >= 0
-                add = lambda at, x: np.bincount(rows[at], weights=x, minlength=n)
-                own = counts[places[known]] + 1.0
-                at, both = _pairs(places, rows)
-                before = counts[places[at - 1]]
-                kept = np.minimum(model.value.counts(~(both // np.uint64(PARTS))) / before, 1.0)
-                seen = np.minimum(model.value.counts(both) / before, 1.0)
-                word = (counts[places[at]] + 1.0) / every
-                gain = np.log10((TRUST * seen + (1 - TRUST * kept) * word) / word)
-                # Rarer words have no pairs here; their counts are joined afterwards.
-                others = np.split(tokens[~known].view(np.int64), np.searchsorted(rows[~known], np.arange(1, n)))
-                yield pa.record_batch({
-                    "id": pa.array(ids, pa.int64()), "held_out": pa.array([is_held_out(i) for i in ids], pa.bool_()),
-                    "n_tokens": pa.array(np.bincount(rows, minlength=n)), "n_common": pa.array(np.bincount(rows[known], minlength=n)),
-                    "logs": pa.array(add(known, np.log10(own))), "gain": pa.array(add(at, gain)), "others": pa.array(others, pa.list_(pa.int64())),
-                })
+        for ids, tokens, rows in _gathered(batches):
+            n = len(ids)
+            counts = _looked_up(tokens, word_parts)
+            known = counts > 0
+            add = lambda at, x: np.bincount(rows[at], weights=x, minlength=n).astype(float)
+            own = counts[known] + 1.0
+            at = np.flatnonzero(known[1:] & known[:-1] & (rows[1:] == rows[:-1])) + 1
+            both = _pair_keys(tokens[at - 1], tokens[at])
+            before = counts[at - 1]
+            kept, seen = np.minimum(_looked_up(np.concatenate([both & FIRST, both]), pair_parts).reshape(2, -1) / before, 1.0)
+            word = (counts[at] + 1.0) / every
+            gain = np.log10((TRUST * seen + (1 - TRUST * kept) * word) / word)
+            # Words that occur once have no repeated pairs; their counts are joined afterwards.
+            others = np.split(tokens[~known].view(np.int64), np.searchsorted(rows[~known], np.arange(1, n)))
+            yield pa.record_batch({
+                "id": pa.array(ids, pa.int64()), "held_out": pa.array([is_held_out(i) for i in ids], pa.bool_()),
+                "n_tokens": pa.array(np.bincount(rows, minlength=n)), "n_common": pa.array(np.bincount(rows[known], minlength=n)),
+                "logs": pa.array(add(known, np.log10(own))), "gain": pa.array(add(at, gain)), "others": pa.array(others, pa.list_(pa.int64())),
+            })
 
     scored = cut_lineage(texts.mapInArrow(score, "id long, held_out boolean, n_tokens long, n_common long, logs double, gain double, others array<long>"))
-    rare = scored.select("id", "n_tokens", F.explode("others").alias("token")).join(words.where(F.col("n") < max(least, 2)), F.col("token") == F.col("h"))
+    rare = scored.select("id", "n_tokens", F.explode("others").alias("token")).join(words.where(F.col("n") < LEAST), F.col("token") == F.col("h"))
     # Repeated rows of a key have the same tokens, so each row's share is the group's, divided by the repeats.
     rare = rare.groupBy("id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs"))
     repeats = scored.groupBy("id").agg(F.count("*").alias("repeats"))
