@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiomap.llm import decontaminate, language_model, mixture, near_duplicates, notices, passages, quality, secrets, sharding, token_counts
+from radiomap.llm import decontaminate, infilling, language_model, languages, mixture, near_duplicates, notices, passages, quality, secrets, sharding, token_counts
 
 SHARDS = 40
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -88,3 +88,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document under the byte-level tokenizer in the folder ``TOKENIZER_DIR``."""
     return token_counts.token_counts(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two in three of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1
+    found = languages.predicted_languages(docs, languages.fitted(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    return infilling.digests(infilling.cut_texts(table(spark, folder, "documents")))
