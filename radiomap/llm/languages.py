@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from radiomap.llm.hashing import BLOCK, text_blocks
 from radiomap.llm.rows import text_or_empty
-from radiomap.session import cut_lineage
+from radiomap.session import cut_lineage, saved
 
 #: Bytes of the longest context.
 ORDER = 4
@@ -160,7 +160,8 @@ def sample_of(labelled: DataFrame, lang: str, text: str, sample_bytes: int) -> D
     size = F.octet_length(text).cast("long")
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where(F.col("lang").isNotNull() & (size > 0))
     rows = rows.withColumns({"size": size, "h": F.xxhash64("text")})
-    sizes = rows.groupBy("lang").agg(F.sum("size").alias("all"), F.max("size").alias("longest")).withColumnRenamed("lang", "sized")
+    sizes = rows.groupBy("lang").agg(F.sum("size").alias("all"), F.max("size").alias("longest"))
+    sizes = saved(sizes.withColumnRenamed("lang", "sized"), "language-sizes")
     # Four times the share that is needed, plus the longest text, leaves a small table that still holds enough.
     share = (4.0 * sample_bytes + 4 * F.col("longest")) / F.col("all")
     rows = rows.join(sizes, F.col("lang") == F.col("sized")).where((F.col("h") / float(2**64) + 0.5) < share)
