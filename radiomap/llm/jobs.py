@@ -44,13 +44,12 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document; all shards have as many rows and the same mixture of sources."""
-    docs = sharding.interleaved_shards(table(spark, folder, "documents"), SHARDS)
-    data = F.encode("text", "UTF-8")
-    return docs.select(
-        "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce(data, F.lit(b""))).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    data = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.xxhash64("text").alias("text"),
+    )
+    return sharding.interleaved_shards(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
