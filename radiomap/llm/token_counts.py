@@ -6,6 +6,8 @@ and tokens, and the maps of a text compose in order. Only the maps are shuffled,
 
 from __future__ import annotations
 
+import gc
+from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
@@ -25,6 +27,16 @@ def compiled(definition: str) -> TokenCounter:
     return TokenCounter(definition)
 
 
+@contextmanager
+def no_collector():
+    """Python looks for garbage by walking through all states again and again. They have none: dropped states are cleared."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``doc_id, n_bytes, n_tokens, over_limit``, one per document.
 
@@ -38,7 +50,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, key: str = "
     def chunk_maps(batches):
         machine = compiled(sent.value)
         for batch in batches:
-            maps = [machine.chunk_map(chunk) for chunk in batch.column("chunk").to_pylist()]
+            with no_collector():
+                maps = [machine.chunk_map(chunk) for chunk in batch.column("chunk").to_pylist()]
             columns = [pa.array(values, kind) for values, kind in zip(zip(*maps), (pa.string(), pa.int64(), pa.string()))]
             if maps:
                 yield pa.record_batch([*batch.columns[:-1], *columns], ["row", "doc_id", "n_bytes", "place", "head", "inner", "tail"])

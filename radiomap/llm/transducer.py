@@ -16,6 +16,8 @@ from functools import lru_cache, partial
 #: States kept at a time; beyond that the compiled part is dropped and built anew.
 MOST_STATES = 200_000
 
+ONE_BYTE = [bytes([b]) for b in range(256)]
+
 #: Endings that are pieces of their own when no sign or space precedes their apostrophe.
 ENDINGS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 
@@ -23,8 +25,8 @@ ENDINGS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 #: begins a piece, whatever came before.
 PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
-#: Characters of the strings whose counts are remembered, at most.
-SHORT = 32
+#: Characters of the strings whose counts are remembered, at most, and how many of these strings are kept.
+SHORT, MOST_REMEMBERED = 32, 400_000
 
 
 def kind_of(char: str) -> str:
@@ -47,6 +49,21 @@ class State(dict):
         return self[char]
 
 
+class Remembered(dict):
+    """Maps a string to its tokens."""
+
+    def __init__(self, machine: TokenCounter):
+        self.machine = machine
+
+    def __missing__(self, text: str) -> int:
+        count = self.machine.walk(text)
+        if len(text) <= SHORT:
+            if len(self) >= MOST_REMEMBERED:
+                self.clear()
+            self[text] = count
+        return count
+
+
 class TokenCounter:
     """Counts tokens as the tokenizer of a JSON ``definition`` does, without adding any."""
 
@@ -74,7 +91,8 @@ class TokenCounter:
         self.tokens = {bytes([b]) for b in range(256)} | {a + b for (a, b), rank in self.ranks.items() if self.apart(a, b, rank)}
         self.beginnings = {t[:n] for t in self.tokens for n in range(1, len(t))}
         self.added = re.compile("|".join(re.escape(t["content"]) for t in added) or r"(?!)")
-        self.remembered = lru_cache(MOST_STATES)(self.walk)
+        self.separate = lru_cache(MOST_STATES)(self.apart)
+        self.remembered = Remembered(self)
         self.states: dict[tuple, State] = {}
 
     def state(self, key: tuple) -> State:
@@ -89,8 +107,7 @@ class TokenCounter:
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
         sections = self.added.split(text)
-        parts = (part for section in sections for part in PART.findall(section))
-        return len(sections) - 1 + sum(self.remembered(p) if len(p) <= SHORT else self.walk(p) for p in parts)
+        return len(sections) - 1 + sum(sum(map(self.remembered.__getitem__, PART.findall(section))) for section in sections)
 
     def walk(self, text: str) -> int:
         """Tokens of a text without added ones, by following the transitions."""
@@ -129,10 +146,15 @@ class TokenCounter:
         Exactly one token can end the piece: one that starts at a cut and that merging leaves beside the token before it.
         """
         change = 0
-        for byte in text.encode():
-            grown = [(part + bytes([byte]), before, since) for part, before, since in cuts]
-            token, n = next((part, since + 1) for part, before, since in grown if part in self.tokens and (before is None or self.apart(before, part)))
-            cuts = (*((part, before, since - n) for part, before, since in grown if part in self.beginnings), (b"", token, 0))
+        for byte in map(ONE_BYTE.__getitem__, text.encode()):
+            token, open_cuts = None, []
+            for part, before, since in cuts:
+                part += byte
+                if token is None and part in self.tokens and (before is None or self.separate(before, part)):
+                    token, n = part, since + 1
+                if part in self.beginnings:
+                    open_cuts.append((part, before, since))
+            cuts = (*((part, before, since - n) for part, before, since in open_cuts), (b"", token, 0))
             change += n
         return cuts, change
 
