@@ -63,17 +63,24 @@ JSON_OPTIONS = {
 def with_json_object(df: DataFrame, text: Column, schema: T.StructType, value: str, ok: str) -> DataFrame:
     """Add ``value``, the text read as one JSON object, and ``ok``, whether it is one and nothing more.
 
-    The parser ignores what follows a complete document, so the text is read as the only element of a list.  The
-    one-row generator keeps Spark from repeating the parse wherever its result is used.  A second, schema-free parse
-    runs only for rows flagged as corrupt, to tell a type mismatch inside a valid object from text that is not one.
+    The parser ignores what follows a complete document, so the text is read as the only element of a list in a list.  The
+    one-row generator keeps Spark from repeating the parse wherever its result is used.
+
+    A second, schema-free parse runs only for rows flagged as corrupt, to tell a type mismatch inside a valid object from
+    text that is not one, and for texts that could close both lists themselves.  It also reads the text as the value of a
+    key: what can follow an object in a list cannot follow one after a key, so only a text that ends with its object passes both.
     """
-    whole = F.concat(F.lit('{"v":['), text, F.lit("]}"))
-    listed = T.StructType([T.StructField("v", T.ArrayType(schema)), T.StructField("_corrupt", T.StringType())])
+    whole = F.concat(F.lit('{"v":[['), text, F.lit("]]}"))
+    listed = T.StructType([T.StructField("v", T.ArrayType(T.ArrayType(schema))), T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(whole, listed, JSON_OPTIONS)
     df = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
-    sound = F.when(F.col("_parsed._corrupt").isNull(), F.size("_parsed.v") == 1).otherwise(F.try_parse_json(whole).isNotNull())
+    only = F.get("_parsed.v", F.lit(0))
+    plain = F.col("_parsed._corrupt").isNull() & ~text.rlike(r"\}\s*\]\s*\]")
+    keyed = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    both = F.try_parse_json(whole).isNotNull() & F.try_parse_json(keyed).isNotNull()
+    sound = F.when(plain, (F.size("_parsed.v") == 1) & (F.size(only) == 1)).otherwise(both)
     is_object = F.coalesce(text.rlike(r"^\s*\{") & sound, F.lit(False))
-    return df.withColumns({value: F.get("_parsed.v", F.lit(0)), ok: is_object}).drop("_parsed")
+    return df.withColumns({value: F.get(only, F.lit(0)), ok: is_object}).drop("_parsed")
 
 
 def parse_uplinks(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -123,14 +130,17 @@ def reject_reason() -> Column:
     )
 
 
-def classify_uplinks(messages: DataFrame, time: Column, value: str = "value") -> DataFrame:
+def classify_uplinks(messages: DataFrame, time: Column, value: str = "value", receivers: bool = False) -> DataFrame:
     """Every message with its reading fields, ``time`` and ``reject_reason``.
 
     Accepted messages have a NULL ``reject_reason``.  Other input columns are
-    kept, so callers choose the key that identifies a message.
+    kept, so callers choose the key that identifies a message.  ``receivers``
+    adds a column of that name: each gateway's report as JSON text.
     """
     parsed = with_reading_fields(parse_uplinks(messages, value))
     out = parsed.withColumn("time", time).withColumn("reject_reason", reject_reason())
+    if receivers:
+        out = out.withColumn("receivers", F.col("_env.rxInfo"))
     return out.drop("_text", "_env", "_env_ok", "_obj", "_obj_ok")
 
 

@@ -74,6 +74,12 @@ def uplink_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(classify_log(log), STORE_KEY)
 
 
+def uplink_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same readings, each with the reports of all gateways that received it."""
+    log = read_messages(spark, table_path(data_dir, "uplink_log"), UPLINK_TOPIC)
+    return classify_log(log, receivers=True).where("reject_reason is null").select(*STORE_KEY, *READING_COLUMNS, "receivers")
+
+
 def uplink_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_messages(spark, table_path(data_dir, "uplink_log"), UPLINK_TOPIC)
     return rejected(classify_log(log), STORE_KEY)

@@ -36,21 +36,21 @@ def _commit_lock(path: str) -> threading.Lock:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message key ``(topic, partition, offset)``.
-
-    The shuffle moves each row once, by its key; payloads are carried along
-    rather than hashed.
-    """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per message key ``(topic, partition, offset)``, and how often it occurred as ``copies``."""
+    others = [c for c in messages.columns if c not in MESSAGE_KEY]
+    rows = messages.groupBy(*MESSAGE_KEY).agg(F.any_value(F.struct(*others)).alias("_row"), F.count("*").alias("copies"))
+    return rows.select(*MESSAGE_KEY, "_row.*", "copies")
 
 
-def classify_log(messages: DataFrame) -> DataFrame:
+def classify_log(messages: DataFrame, receivers: bool = False) -> DataFrame:
     """Distinct messages of the log, each with its reading fields or reject reason.
 
     Time comes from the message's own timestamp, so a replay stamps the
-    same time again.
+    same time again.  Messages are parsed where they are read; only the
+    parsed fields are shuffled to find copies.
     """
-    return classify_uplinks(distinct_messages(messages), F.col("timestamp"))
+    rows = messages.select(*MESSAGE_KEY, "timestamp", "value")
+    return distinct_messages(classify_uplinks(rows, F.col("timestamp"), receivers=receivers).drop("value"))
 
 
 def ingest_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str, stats: str | None = None) -> None:
