@@ -43,3 +43,13 @@ def approx_top_gateways(readings: DataFrame, k: int = 10) -> DataFrame:
     heard = readings.where(F.col("gateway_id").isNotNull() & F.col("id").isNotNull())
     items = heard.agg(F.expr(f"approx_top_k(gateway_id, {k}, {TRACKED})").alias("items")).select(F.inline("items"))
     return top_gateways(items.select(F.col("item").alias("gateway_id"), F.col("count").cast("double").alias("n_est")), k, "n_est")
+
+
+def gateway_reach(cells: DataFrame) -> DataFrame:
+    """Per gateway, the cells it was first to hear and the mean of their signal strengths, each cell counting once.
+
+    ``cells`` is a coverage table in which cells without a gateway have NULL.  A gateway's list is bounded by the grid.
+    """
+    return cells.where("gateway_id is not null").groupBy("gateway_id").agg(
+        F.count("*").alias("n_cells"), F.array_sort(F.collect_list("geo_id")).alias("geo_ids"), F.avg("rssi").alias("rssi"),
+    )

@@ -173,6 +173,7 @@ def coverage_grid(
     lat_ratio: float = LAT_RATIO,
     digits: int = DIGITS,
     more_than: int | None = None,
+    default_gateway: str | None = "Other",
 ) -> DataFrame:
     """The coverage table: one row per occupied cell of the study area.
 
@@ -180,15 +181,16 @@ def coverage_grid(
     column; a pair ``(part, position)`` of column names, which uses the
     sort-free :func:`cell_stats_by_parts`; or ``{"time": ..., "ties": [...]}``,
     which uses the sort-free :func:`cell_stats_by_time`.  With ``more_than`` set, cells
-    with that many samples or fewer are dropped before numbering.
+    with that many samples or fewer are dropped before numbering.  Cells whose
+    readings name no gateway get ``default_gateway``.
     """
     indexed = with_grid_index(filter_bbox(readings, lat, lon), step, lat_ratio)
     if isinstance(order, dict):
-        cells = cell_stats_by_time(indexed, order["time"], tuple(order["ties"]))
+        cells = cell_stats_by_time(indexed, order["time"], tuple(order["ties"]), default_gateway=default_gateway)
     elif isinstance(order, tuple):
-        cells = cell_stats_by_parts(indexed, *order)
+        cells = cell_stats_by_parts(indexed, *order, default_gateway=default_gateway)
     else:
-        cells = cell_stats(indexed, order)
+        cells = cell_stats(indexed, order, default_gateway=default_gateway)
     if more_than is not None:
         cells = cells.where(F.col("sample_size") > more_than)
     cells = cells.withColumns(cell_centre(step, lat_ratio, digits))
@@ -266,3 +268,17 @@ def cell_matrix(indexed: DataFrame, value: str = "rssi") -> DataFrame:
         )
     )
 
+
+
+def period_change(readings: DataFrame, before: tuple, after: tuple, time: str = "time") -> DataFrame:
+    """Per study-area cell, how the mean signal strength changed from one period to another.
+
+    Each period is a pair of instants, the first included and the second not.  Both are summed up in one pass; the bounds reach
+    the scan.  Cells without a reading in either period give no row.
+    """
+    during = {name: (F.col(time) >= F.lit(start)) & (F.col(time) < F.lit(end)) for name, (start, end) in {"before": before, "after": after}.items()}
+    cells = with_grid_index(filter_bbox(readings.where(during["before"] | during["after"]))).groupBy("iy", "ix").agg(
+        *[F.avg(F.when(inside, F.col("rssi"))).alias(f"rssi_{name}") for name, inside in during.items()],
+        *[F.count(F.when(inside, F.col("rssi"))).alias(f"n_{name}") for name, inside in during.items()],
+    )
+    return cells.withColumns(cell_centre() | {"rssi_change": F.col("rssi_after") - F.col("rssi_before")})

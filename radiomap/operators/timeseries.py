@@ -95,3 +95,21 @@ def to_wide_by_position(records: DataFrame, checkpoint: bool = True) -> DataFram
         source = F.col("value_str") if field == "gateway_id" else F.col("value_num")
         aggs.append(_typed(field, F.max(F.when(F.col("field") == field, source))))
     return positioned.groupBy("pos").agg(*aggs)
+
+
+HOUR = 3_600_000_000
+
+
+def hourly_stats(records: DataFrame) -> DataFrame:
+    """Per measurement, field and UTC hour: number, mean, least and greatest of the values.
+
+    Of several records of a field at one time only the latest (by ``record_id``) counts, which also settles copies.  Text fields and
+    hours without numbers give no row.
+    """
+    values = records.groupBy("measurement", "field", "point_time").agg(F.max_by("value_num", "record_id").alias("value"))
+    values = values.where("value is not null and not isnan(value)")
+    micros = F.unix_micros("point_time")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR)))
+    return values.groupBy("measurement", "field", hour.alias("hour")).agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean_value"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiomap.operators import routing
-from radiomap.operators.uplinks import READING_COLUMNS, accepted, classify_uplinks, rejected
+from radiomap.operators.uplinks import READING_COLUMNS, READING_TYPES, accepted, classify_uplinks, rejected
 from radiomap.session import run_folder
 from radiomap.sources.export_csv import clean_line
 from radiomap.sources.messages import write_messages
@@ -15,6 +15,8 @@ from radiomap.sources.tables import read_table
 from radiomap.streaming.ingest import UPLINK_TOPIC
 
 ROUTED_KEY = ["msg_id", "rule_no"]
+# Declared, so that a topic such as 007 stays text, and a run that routes nothing gives no rows.
+ROUTED = "msg_id bigint, arrived_at timestamp, rule_no int, key binary, value string, topic string"
 CSV_TOPIC = "coverage.csv"
 
 
@@ -41,18 +43,18 @@ def _route_stream(spark: SparkSession, data_dir: str, folder: str) -> str:
 def route_mqtt_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox through the rules into per-topic folders; return what was forwarded."""
     sink = _route_stream(spark, data_dir, run_folder(spark, "route"))
-    return spark.read.parquet(sink).select("msg_id", "rule_no", "topic", "key", "value")
+    return spark.read.schema(ROUTED).parquet(sink).select("msg_id", "rule_no", "topic", "key", "value")
 
 
 def route_then_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the inbox, then ingest what reached the uplink topic into readings and rejects."""
     folder = run_folder(spark, "route-ingest")
     sink = _route_stream(spark, data_dir, folder)
-    routed = spark.read.parquet(sink).where(F.col("topic") == UPLINK_TOPIC)
+    routed = spark.read.schema(ROUTED).parquet(sink).where(F.col("topic") == UPLINK_TOPIC)
     classified = classify_uplinks(routed, F.col("arrived_at")).cache()
     append_new(with_date(accepted(classified, ROUTED_KEY)), f"{folder}/readings", ROUTED_KEY)
     append_new(with_date(rejected(classified, ROUTED_KEY, ("arrived_at",)), "arrived_at"), f"{folder}/rejects", ROUTED_KEY)
-    return spark.read.parquet(f"{folder}/readings").select(*ROUTED_KEY, *READING_COLUMNS)
+    return spark.read.schema(f"msg_id bigint, rule_no int, {READING_TYPES}").parquet(f"{folder}/readings").select(*ROUTED_KEY, *READING_COLUMNS)
 
 
 def publish_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,16 @@ from radiomap.operators import grid, layers, timeseries
 from radiomap.plans.survey import cell_collection
 from radiomap.session import run_folder
 from radiomap.sources.geojson import write_geojson
+from radiomap.sources.store import read_store, replace_dates, utc_date, with_date
 from radiomap.sources.tables import read_table
 
 # End of the survey's store window and the analysis look-back.
 STORE_NOW = dt.datetime(2026, 5, 18, 0, 0, 0, tzinfo=dt.timezone.utc)
 LOOKBACK = dt.timedelta(hours=10)
 
+# The survey's two weeks, each from its first instant to the first of the next.
+WEEKS = [dt.datetime(2026, 5, day, tzinfo=dt.timezone.utc) for day in (4, 11, 18)]
+
 
 def scan_recent_points(spark: SparkSession, data_dir: str, now: dt.datetime = STORE_NOW,
                        lookback: dt.timedelta = LOOKBACK) -> DataFrame:
@@ -57,3 +61,24 @@ def recent_coverage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_top_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest gateways of the study area in the store's last hours."""
     return gw.top_gateways(gw.gateway_counts(grid.filter_bbox(recent_readings(spark, data_dir))), 10)
+
+
+def rollup_store_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write hourly statistics of every field to a store of their own; return what it holds.
+
+    A rerun on the same ``output`` replaces the dates that the records cover.
+    """
+    records = read_table(spark, data_dir, "store_records")
+    output = output or run_folder(spark, "hourly")
+    dates = records.select(utc_date("point_time").alias("date")).distinct()
+    replace_dates(with_date(timeseries.hourly_stats(records), "hour"), output, dates)
+    schema = "measurement string, field string, hour timestamp, n bigint, mean_value double, min_value double, max_value double, date date"
+    stored = read_store(spark, output, schema)
+    return (spark.createDataFrame([], schema) if stored is None else stored).drop("date")
+
+
+def coverage_change(spark: SparkSession, data_dir: str, before=(WEEKS[0], WEEKS[1]), after=(WEEKS[1], WEEKS[2])) -> DataFrame:
+    """Per study-area cell, how the mean signal strength changed between two periods of the store."""
+    return grid.period_change(points_to_wide(spark, data_dir), before, after).select(
+        "iy", "ix", "lat_mod", "lon_mod", "rssi_before", "rssi_after", "rssi_change", "n_before", "n_after"
+    )

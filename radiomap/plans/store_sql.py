@@ -76,3 +76,27 @@ RECENT_TOP_GATEWAYS = "WITH " + RECENT_READINGS + r""",
   counts AS (SELECT gateway_id, count(id) AS n FROM recent_study WHERE gateway_id IS NOT NULL GROUP BY gateway_id)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, gateway_id) AS INTEGER) AS rank, gateway_id, n
 FROM counts ORDER BY n DESC, gateway_id LIMIT 10"""
+
+
+ROLLUP_STORE_HOURLY = """
+WITH latest AS (
+  SELECT measurement, field, point_time, arg_max_null(value_num, record_id) AS value FROM store_records GROUP BY ALL
+)
+SELECT measurement, field, date_trunc('hour', point_time) AS hour, count(*) AS n, avg(value) AS mean_value,
+       min(value) AS min_value, max(value) AS max_value
+FROM latest WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL"""
+
+COVERAGE_CHANGE = "WITH " + STORE_WIDE + r""",
+  periods AS (
+    SELECT *, time < TIMESTAMPTZ '2026-05-11 00:00:00+00' AS early FROM wide
+    WHERE time >= TIMESTAMPTZ '2026-05-04 00:00:00+00' AND time < TIMESTAMPTZ '2026-05-18 00:00:00+00'
+      AND latitude > 46.75 AND latitude < 46.81 AND longitude > 6.50 AND longitude < 6.71
+  ),
+  cells AS (
+    SELECT CAST(round_even(latitude / 0.0075::DOUBLE, 0) AS BIGINT) AS iy, CAST(round_even(longitude / 0.015::DOUBLE, 0) AS BIGINT) AS ix,
+           avg(rssi) FILTER (WHERE early) AS rssi_before, avg(rssi) FILTER (WHERE NOT early) AS rssi_after,
+           count(rssi) FILTER (WHERE early) AS n_before, count(rssi) FILTER (WHERE NOT early) AS n_after
+    FROM periods GROUP BY 1, 2
+  )
+SELECT *, round_even(iy * 0.0075::DOUBLE, 4) AS lat_mod, round_even(ix * 0.015::DOUBLE, 4) AS lon_mod,
+       rssi_after - rssi_before AS rssi_change FROM cells"""

@@ -45,6 +45,11 @@ def coverage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.coverage_grid(load_export_readings(spark, data_dir), EXPORT_ORDER)
 
 
+def gateway_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gateway, the study-area cells it was first to hear and their mean signal strength."""
+    return gw.gateway_reach(grid.coverage_grid(load_export_readings(spark, data_dir), EXPORT_ORDER, default_gateway=None))
+
+
 def dense_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage cells with more than three samples, numbered again."""
     return grid.renumber_dense(coverage_cells(spark, data_dir), more_than=3)

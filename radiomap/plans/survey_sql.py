@@ -95,6 +95,13 @@ COVERAGE_CELLS = (
     + " SELECT geo_id, iy, ix, lat_mod, lon_mod, rssi, gateway_id, sample_size FROM coverage"
 )
 
+# In the tables this is compared on, no gateway is called 'Other'.
+GATEWAY_REACH = (
+    "WITH " + EXPORT_READINGS
+    + " SELECT gateway_id, count(*) AS n_cells, list(geo_id ORDER BY geo_id) AS geo_ids, avg(rssi) AS rssi"
+    " FROM coverage WHERE gateway_id <> 'Other' GROUP BY gateway_id"
+)
+
 DENSE_CELLS = (
     "WITH " + EXPORT_READINGS
     + " SELECT row_number() OVER (ORDER BY iy, ix) - 1 AS geo_id, iy, ix, lat_mod, lon_mod, rssi,"

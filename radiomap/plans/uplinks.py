@@ -10,27 +10,31 @@ from pyspark.sql import functions as F
 from radiomap.functions.values import utf8_text
 from radiomap.operators import gateways as gw
 from radiomap.operators.grid import cell_centre, number_cells
-from radiomap.operators.uplinks import READING_COLUMNS, READING_TYPES, accepted, rejected, to_long
-from radiomap.session import run_folder
+from radiomap.operators.uplinks import READING_COLUMNS, accepted, rejected, to_long
+from radiomap.session import run_folder, saved
 from radiomap.sources.messages import read_message_stream, read_messages
-from radiomap.sources.store import append_new, line_protocol, read_store, with_date
+from radiomap.sources.store import append_new, files_by_date, line_protocol, merge_files, read_store, with_date
 from radiomap.sources.tables import table_path
 from radiomap.streaming import live
-from radiomap.streaming.ingest import STORE_KEY, UPLINK_TOPIC, classify_log, run_ingest
+from radiomap.streaming.ingest import (
+    STORE_KEY, STORED_READINGS, STORED_REJECTS, STORED_STATS, UPLINK_TOPIC, classify_log, run_ingest,
+)
 
 READING_KEYED = ["partition", "offset", *READING_COLUMNS]
-# Declared, since a store that no message has reached yet has no files to take them from.
-STORED_READINGS = f"partition int, offset bigint, {READING_TYPES}, date date"
-STORED_REJECTS = "partition int, offset bigint, timestamp timestamp, reject_reason string, date date"
 
 
-def _run_stream_ingest(spark: SparkSession, data_dir: str, folder: str, stats: bool = False,
-                       stop_early: bool = False) -> dict[str, str]:
+def follow_log(spark: SparkSession, data_dir: str, folder: str, stop_early: bool = False, stats: bool = False,
+               views: tuple[str, ...] = (), options: dict[str, str] | None = None) -> dict[str, str]:
+    """Run the ingest over the log until it has caught up; return where it wrote what.
+
+    ``options`` are those of the file stream, such as ``maxFilesPerTrigger``; ``pathGlobFilter`` names the log's files.
+    """
     paths = {k: f"{folder}/{k}" for k in ("readings", "rejects", "checkpoint", "stats")}
+    live_paths = {name: f"{folder}/{name}" for name in views}
     def start():
-        stream = read_message_stream(spark, data_dir, UPLINK_TOPIC, options={"pathGlobFilter": "uplink_log.parquet"})
+        stream = read_message_stream(spark, data_dir, UPLINK_TOPIC, options={"pathGlobFilter": "uplink_log.parquet"} | (options or {}))
         return run_ingest(stream, paths["readings"], paths["rejects"], paths["checkpoint"],
-                          stats=paths["stats"] if stats else None)
+                          stats=paths["stats"] if stats else None, views=live_paths)
 
     if stop_early:
         query = start()
@@ -41,31 +45,46 @@ def _run_stream_ingest(spark: SparkSession, data_dir: str, folder: str, stats: b
     query = start()
     query.processAllAvailable()
     query.stop()
-    return paths
+    return paths | live_paths
+
+
+def stored_readings(spark: SparkSession, path: str) -> DataFrame:
+    """What the readings store holds; no rows if no message was accepted."""
+    found = read_store(spark, path, STORED_READINGS)
+    return (spark.createDataFrame([], STORED_READINGS) if found is None else found).select(*READING_KEYED)
 
 
-def ingest_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the uplink log into the readings store; return what the store holds."""
-    paths = _run_stream_ingest(spark, data_dir, run_folder(spark, "ingest"))
-    return spark.read.schema(STORED_READINGS).parquet(paths["readings"]).select(*READING_KEYED)
+def ingest_uplinks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the uplink log into the readings store; return what the store holds.
 
+    ``output`` names the folder for the store, the rejects and the saved progress; a fresh one is taken if it is left out.
+    """
+    return stored_readings(spark, follow_log(spark, data_dir, output or run_folder(spark, "ingest"))["readings"])
 
-def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rejects table the uplink ingest writes beside the readings."""
-    paths = _run_stream_ingest(spark, data_dir, run_folder(spark, "ingest"))
+    paths = follow_log(spark, data_dir, output or run_folder(spark, "ingest"))
     return spark.read.schema(STORED_REJECTS).parquet(paths["rejects"]).select("partition", "offset", "timestamp", "reject_reason")
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest as soon as its first batch runs, restart it, return the store."""
-    paths = _run_stream_ingest(spark, data_dir, run_folder(spark, "ingest-resume"), stop_early=True)
-    return spark.read.schema(STORED_READINGS).parquet(paths["readings"]).select(*READING_KEYED)
+    return stored_readings(spark, follow_log(spark, data_dir, run_folder(spark, "ingest-resume"), stop_early=True)["readings"])
 
 
-def ingest_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_batch_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Records and source partitions of each non-empty micro-batch of the ingest."""
-    paths = _run_stream_ingest(spark, data_dir, run_folder(spark, "ingest-stats"), stats=True)
-    return spark.read.parquet(paths["stats"]).select("batch_id", "records", "partitions")
+    paths = follow_log(spark, data_dir, output or run_folder(spark, "ingest-stats"), stats=True)
+    return spark.read.schema(STORED_STATS).parquet(paths["stats"]).distinct()
+
+
+def merged_store(spark: SparkSession, store: str) -> DataFrame:
+    """Merge the small files of a readings store; return each date's readings and its files before and after."""
+    before = saved(files_by_date(spark, store).select("date", F.col("n_files").alias("files_before")), "files-before")
+    merge_files(spark, store, STORE_KEY)
+    after = files_by_date(spark, store).select("date", F.col("n_rows").alias("n_readings"), F.col("n_files").alias("files_after"))
+    return after.join(before, "date").select("date", "n_readings", "files_before", "files_after")
 
 
 def uplink_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,32 +137,18 @@ def write_readings_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings to a date-partitioned store; return what it holds."""
     path = run_folder(spark, "store")
     append_new(with_date(uplink_readings(spark, data_dir)), path, STORE_KEY)
-    return spark.read.schema(STORED_READINGS).parquet(path).select("partition", "offset", "date", *READING_COLUMNS)
+    return read_store(spark, path, STORED_READINGS).select("partition", "offset", "date", *READING_COLUMNS)
 
 
-def streaming_coverage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log, keep the coverage grid live from the store, return its final state."""
-    folder = run_folder(spark, "live-cells")
-    paths = _run_stream_ingest(spark, data_dir, folder)
-    query = live.run_live_cells(spark, paths["readings"], f"{folder}/cells", f"{folder}/cells-checkpoint")
-    query.processAllAvailable()
-    query.stop()
-    state = read_store(spark, f"{folder}/cells")
-    if state is None:
-        return spark.createDataFrame([], "geo_id bigint, iy bigint, ix bigint, lat_mod double, lon_mod double, "
-                                         "rssi double, gateway_id string, sample_size bigint")
-    cells = state.withColumn("gateway_id", F.coalesce("gateway_id", F.lit("Other"))).withColumns(cell_centre())
+def streaming_coverage_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the log while every micro-batch updates the coverage grid; return the grid's final state."""
+    paths = follow_log(spark, data_dir, output or run_folder(spark, "live-cells"), views=("cells",))
+    cells = live.read_view(spark, "cells", paths["cells"])
+    cells = cells.withColumn("gateway_id", F.coalesce("gateway_id", F.lit("Other"))).withColumns(cell_centre())
     return number_cells(cells).select("geo_id", "iy", "ix", "lat_mod", "lon_mod", "rssi", "gateway_id", "sample_size")
 
 
-def streaming_top_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log, keep gateway counts live from the store, return the final top ten."""
-    folder = run_folder(spark, "live-gateways")
-    paths = _run_stream_ingest(spark, data_dir, folder)
-    query = live.run_live_gateways(spark, paths["readings"], f"{folder}/gateways", f"{folder}/gw-checkpoint")
-    query.processAllAvailable()
-    query.stop()
-    counts = read_store(spark, f"{folder}/gateways")
-    if counts is None:
-        return spark.createDataFrame([], "rank int, gateway_id string, n bigint")
-    return gw.top_gateways(counts, 10)
+def streaming_top_gateways(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the log while every micro-batch updates the gateways' counts; return the final top ten."""
+    paths = follow_log(spark, data_dir, output or run_folder(spark, "live-gateways"), views=("gateways",))
+    return gw.top_gateways(live.read_view(spark, "gateways", paths["gateways"]), 10)

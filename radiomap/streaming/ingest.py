@@ -11,19 +11,25 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from radiomap.functions.values import utf8_text
-from radiomap.operators.uplinks import accepted, classify_uplinks, rejected
-from radiomap.sources.store import append_new, with_date
+from radiomap.operators.uplinks import READING_TYPES, accepted, classify_uplinks, rejected
+from radiomap.sources.store import append_new, read_store, with_date
+from radiomap.streaming import live
 
 UPLINK_TOPIC = "coverage.uplinks"
 MESSAGE_KEY = ["topic", "partition", "offset"]
 STORE_KEY = ["partition", "offset"]
 TRIGGER = "5 seconds"
 
+# Declared, since a store that no message has reached yet has no files to take them from.
+STORED_READINGS = f"partition int, offset bigint, {READING_TYPES}, date date, batch_id bigint"
+STORED_REJECTS = "partition int, offset bigint, timestamp timestamp, reject_reason string, date date"
+STORED_STATS = "batch_id bigint, records bigint, partitions bigint"
+
 # A stopped query's last batch callback may still be running in this process
 # when the query is restarted; commits to one store take turns.
 _COMMIT_LOCKS: dict[str, threading.Lock] = {}
@@ -53,26 +59,49 @@ def classify_log(messages: DataFrame, receivers: bool = False) -> DataFrame:
     return distinct_messages(classify_uplinks(rows, F.col("timestamp"), receivers=receivers).drop("value"))
 
 
-def ingest_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str, stats: str | None = None) -> None:
+def ingest_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str, stats: str | None = None,
+                 views: dict[str, str] | None = None) -> None:
     """Commit one micro-batch: readings and rejects, each written once."""
     with _commit_lock(store):
-        _commit(batch, epoch_id, store, rejects, stats)
+        _commit(batch, epoch_id, store, rejects, stats, views or {})
 
 
-def _commit(batch: DataFrame, epoch_id: int, store: str, rejects: str, stats: str | None) -> None:
+def _commit(batch: DataFrame, epoch_id: int, store: str, rejects: str, stats: str | None, views: dict[str, str]) -> None:
     classified = classify_log(batch).persist()
     try:
-        append_new(with_date(accepted(classified, STORE_KEY)), store, STORE_KEY)
+        readings = with_date(accepted(classified, STORE_KEY)).withColumn("batch_id", F.lit(epoch_id).cast("long"))
+        append_new(readings, store, STORE_KEY)
         append_new(with_date(rejected(classified, STORE_KEY), "timestamp"), rejects, STORE_KEY)
         if stats is not None:
-            summary = batch.agg(
-                F.count(F.lit(1)).alias("records"), F.count_distinct("partition").alias("partitions")
-            )
-            summary.where(F.col("records") > 0).write.mode("overwrite").parquet(f"{stats}/batch_id={epoch_id}")
+            # A repeated batch adds an equal row, which readers drop.
+            summary = classified.agg(F.sum("copies").alias("records"), F.count_distinct("partition").alias("partitions"))
+            summary = summary.where("records > 0").withColumn("batch_id", F.lit(epoch_id).cast("long"))
+            summary.write.mode("append").parquet(stats)
+        if views:
+            dates = [row.date for row in readings.select("date").distinct().collect()]
+            added = read_store(batch.sparkSession, store, STORED_READINGS).where(F.col("date").isin(dates) & (F.col("batch_id") == epoch_id))
+            for name, path in views.items():
+                live.VIEWS[name].parts(added).withColumn("batch_id", F.lit(epoch_id).cast("long")).write.mode("append").parquet(path)
     finally:
         classified.unpersist()
 
 
+def usable_checkpoint(spark: SparkSession, checkpoint: str) -> str:
+    """Where a stream saves its progress: ``checkpoint``, or the first free name after it.
+
+    A stop while the very first progress is being written leaves a folder on which Spark refuses to start.  As nothing was
+    committed there, the stream can begin anew beside it.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    path, attempt = checkpoint, 1
+    while True:
+        offsets = hadoop(f"{path}/offsets")
+        files = offsets.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(offsets) or any(f.getPath().getName().isdigit() for f in files.listStatus(offsets)):
+            return path
+        path, attempt = f"{checkpoint}-{attempt}", attempt + 1
+
+
 def run_ingest(
     messages: DataFrame,
     store: str,
@@ -81,11 +110,15 @@ def run_ingest(
     trigger: str = TRIGGER,
     stats: str | None = None,
     available_now: bool = False,
+    views: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; ``messages`` is a streaming message DataFrame."""
+    """Start the ingest stream; ``messages`` is a streaming message DataFrame.
+
+    ``views`` names live views (see :mod:`radiomap.streaming.live`) and the folders in which each micro-batch updates them.
+    """
     writer = messages.writeStream.foreachBatch(
-        lambda df, epoch_id: ingest_batch(df, epoch_id, store, rejects, stats)
-    ).option("checkpointLocation", checkpoint)
+        lambda df, epoch_id: ingest_batch(df, epoch_id, store, rejects, stats, views)
+    ).option("checkpointLocation", usable_checkpoint(messages.sparkSession, checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 

@@ -10,6 +10,7 @@ CASES = {
     "filter_study_area": (survey_sql.FILTER_STUDY_AREA, ["file_name", "line_no"]),
     "snap_to_grid": (survey_sql.SNAP_TO_GRID, ["file_name", "line_no"]),
     "coverage_cells": (survey_sql.COVERAGE_CELLS, ["iy", "ix"]),
+    "gateway_reach": (survey_sql.GATEWAY_REACH, ["gateway_id"]),
     "dense_cells": (survey_sql.DENSE_CELLS, ["iy", "ix"]),
     "cell_signal_means": (survey_sql.CELL_SIGNAL_MEANS, ["iy", "ix"]),
     "cell_matrix": (survey_sql.CELL_MATRIX, ["row_index", "col_index"]),
