@@ -11,7 +11,7 @@ from radiomap.session import run_folder
 from radiomap.sources.export_csv import clean_line
 from radiomap.sources.messages import write_messages
 from radiomap.sources.store import append_new, with_date
-from radiomap.sources.tables import read_table
+from radiomap.sources.tables import read_table, table_path
 from radiomap.streaming.ingest import UPLINK_TOPIC
 
 ROUTED_KEY = ["msg_id", "rule_no"]
@@ -28,7 +28,7 @@ def route_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _route_stream(spark: SparkSession, data_dir: str, folder: str) -> str:
     rules = routing.checked_rules(read_table(spark, data_dir, "route_rules"))
     schema = read_table(spark, data_dir, "mqtt_inbox").schema
-    inbox = spark.readStream.schema(schema).option("pathGlobFilter", "mqtt_inbox.parquet").parquet(data_dir)
+    inbox = spark.readStream.schema(schema).parquet(table_path(data_dir, "mqtt_inbo[x]"))
     routed = routing.route(inbox.select("msg_id", "topic", "payload", "arrived_at"), rules)
     sink = f"{folder}/topics"
     query = (

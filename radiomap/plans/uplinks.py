@@ -23,16 +23,21 @@ from radiomap.streaming.ingest import (
 READING_KEYED = ["partition", "offset", *READING_COLUMNS]
 
 
-def follow_log(spark: SparkSession, data_dir: str, folder: str, stop_early: bool = False, stats: bool = False,
+def log_source(data_dir: str) -> str:
+    """The log as a stream's source. Spark follows a path only if it is a folder; written as a pattern, it can be a single file too."""
+    return table_path(data_dir, "uplink_lo[g]")
+
+
+def follow_log(spark: SparkSession, source: str, folder: str, stop_early: bool = False, stats: bool = False,
                views: tuple[str, ...] = (), options: dict[str, str] | None = None) -> dict[str, str]:
-    """Run the ingest over the log until it has caught up; return where it wrote what.
+    """Run the ingest over the log's files until it has caught up; return where it wrote what.
 
-    ``options`` are those of the file stream, such as ``maxFilesPerTrigger``; ``pathGlobFilter`` names the log's files.
+    ``options`` are those of the file stream, such as ``maxFilesPerTrigger``.
     """
     paths = {k: f"{folder}/{k}" for k in ("readings", "rejects", "checkpoint", "stats")}
     live_paths = {name: f"{folder}/{name}" for name in views}
     def start():
-        stream = read_message_stream(spark, data_dir, UPLINK_TOPIC, options={"pathGlobFilter": "uplink_log.parquet"} | (options or {}))
+        stream = read_message_stream(spark, source, UPLINK_TOPIC, options=options)
         return run_ingest(stream, paths["readings"], paths["rejects"], paths["checkpoint"],
                           stats=paths["stats"] if stats else None, views=live_paths)
 
@@ -59,23 +64,23 @@ def ingest_uplinks(spark: SparkSession, data_dir: str, output: str | None = None
 
     ``output`` names the folder for the store, the rejects and the saved progress; a fresh one is taken if it is left out.
     """
-    return stored_readings(spark, follow_log(spark, data_dir, output or run_folder(spark, "ingest"))["readings"])
+    return stored_readings(spark, follow_log(spark, log_source(data_dir), output or run_folder(spark, "ingest"))["readings"])
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rejects table the uplink ingest writes beside the readings."""
-    paths = follow_log(spark, data_dir, output or run_folder(spark, "ingest"))
+    paths = follow_log(spark, log_source(data_dir), output or run_folder(spark, "ingest"))
     return spark.read.schema(STORED_REJECTS).parquet(paths["rejects"]).select("partition", "offset", "timestamp", "reject_reason")
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest as soon as its first batch runs, restart it, return the store."""
-    return stored_readings(spark, follow_log(spark, data_dir, run_folder(spark, "ingest-resume"), stop_early=True)["readings"])
+    return stored_readings(spark, follow_log(spark, log_source(data_dir), run_folder(spark, "ingest-resume"), stop_early=True)["readings"])
 
 
 def ingest_batch_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Records and source partitions of each non-empty micro-batch of the ingest."""
-    paths = follow_log(spark, data_dir, output or run_folder(spark, "ingest-stats"), stats=True)
+    paths = follow_log(spark, log_source(data_dir), output or run_folder(spark, "ingest-stats"), stats=True)
     return spark.read.schema(STORED_STATS).parquet(paths["stats"]).distinct()
 
 
@@ -142,7 +147,7 @@ def write_readings_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_coverage_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the log while every micro-batch updates the coverage grid; return the grid's final state."""
-    paths = follow_log(spark, data_dir, output or run_folder(spark, "live-cells"), views=("cells",))
+    paths = follow_log(spark, log_source(data_dir), output or run_folder(spark, "live-cells"), views=("cells",))
     cells = live.read_view(spark, "cells", paths["cells"])
     cells = cells.withColumn("gateway_id", F.coalesce("gateway_id", F.lit("Other"))).withColumns(cell_centre())
     return number_cells(cells).select("geo_id", "iy", "ix", "lat_mod", "lon_mod", "rssi", "gateway_id", "sample_size")
@@ -150,5 +155,5 @@ def streaming_coverage_cells(spark: SparkSession, data_dir: str, output: str | N
 
 def streaming_top_gateways(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the log while every micro-batch updates the gateways' counts; return the final top ten."""
-    paths = follow_log(spark, data_dir, output or run_folder(spark, "live-gateways"), views=("gateways",))
+    paths = follow_log(spark, log_source(data_dir), output or run_folder(spark, "live-gateways"), views=("gateways",))
     return gw.top_gateways(live.read_view(spark, "gateways", paths["gateways"]), 10)

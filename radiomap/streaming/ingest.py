@@ -128,9 +128,11 @@ def run_archive(messages: DataFrame, path: str, checkpoint: str, trigger: str =
     """Append the raw text of every record, one per line, to text files under ``path``.
 
     The file sink commits each micro-batch exactly once through its own log,
-    so a restart on the same checkpoint writes nothing twice.
+    so a restart on the same checkpoint writes nothing twice.  Copies of a record are
+    written once, however late they come; for this the stream keeps the keys of all records.
     """
-    lines = messages.where(F.col("value").isNotNull()).select(utf8_text(F.col("value")).alias("value"))
+    records = messages.where(F.col("value").isNotNull()).dropDuplicates(MESSAGE_KEY)
+    lines = records.select(utf8_text(F.col("value")).alias("value"))
     writer = lines.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

@@ -96,7 +96,9 @@ def test_archive_stream(spark, sf001, scratch):
     stream = read_message_stream(spark, sf001, "coverage.uplinks", options={"pathGlobFilter": "uplink_log.parquet"})
     q = run_archive(stream, f"{scratch}/archive", f"{scratch}/archive-cp", available_now=True)
     q.awaitTermination()
-    n = spark.read.parquet(f"{sf001}/uplink_log.parquet").where("topic = 'coverage.uplinks' AND value IS NOT NULL").count()
+    log = spark.read.parquet(f"{sf001}/uplink_log.parquet").where("topic = 'coverage.uplinks' AND value IS NOT NULL")
+    n = log.select("partition", "offset").distinct().count()
+    assert n < log.count()
     assert spark.read.text(f"{scratch}/archive").count() == n
 
 

@@ -109,3 +109,29 @@ def test_matches_reference_sql(spark, request, folder, name, key):
     fn = getattr(routing_jobs, name, None) or getattr(legacy_jobs, name)
     sql = getattr(legacy_sql, name.upper(), None) or getattr(uplinks_sql, name.upper())
     assert_same_rows([r.asDict() for r in fn(spark, data_dir).collect()], rows_of_sql(data_dir, sql), key)
+
+
+@pytest.fixture()
+def inbox(spark, scratch):
+    """A made-up inbox with one message, and rules to choose."""
+    def written(*rules):
+        schema = "msg_id long, topic string, payload binary, qos int, retained boolean, arrived_at timestamp"
+        spark.createDataFrame([(1, "a", b"{}", 0, False, None)], schema).write.parquet(f"{scratch}/mqtt_inbox.parquet")
+        spark.createDataFrame([(i + 1, rule) for i, rule in enumerate(rules)], "rule_no int, rule string").write.parquet(f"{scratch}/route_rules.parquet")
+        return scratch
+    return written
+
+
+def test_topics_stay_text(spark, inbox):
+    got = routing_jobs.route_mqtt_messages(spark, inbox("a>>>007", "a>>>12")).collect()
+    assert {r.topic for r in got} == {"007", "12"}
+
+
+def test_nothing_routed_gives_no_rows(spark, inbox):
+    folder = inbox("b>>>c")
+    assert routing_jobs.route_mqtt_messages(spark, folder).collect() == []
+    assert routing_jobs.route_then_ingest(spark, folder).collect() == []
+
+
+def test_nothing_accepted_gives_no_rows(spark, inbox):
+    assert routing_jobs.route_then_ingest(spark, inbox("a>>>coverage.uplinks")).collect() == []

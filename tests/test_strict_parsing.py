@@ -20,6 +20,8 @@ def envelope(receivers=({"gatewayID": "g"},), telemetry=None, **changed):
 
 CASES = [
     (envelope(), None), ("\n " + envelope() + " \n", None), (envelope() + " xyz", "bad_envelope"), (envelope() * 2, "bad_envelope"),
+    (envelope() + "]} xyz", "bad_envelope"), (envelope() + "]]} xyz", "bad_envelope"), (envelope() + "]],\"v\":[[" + envelope(), "bad_envelope"),
+    (envelope() + ",\"a\":1", "bad_envelope"), (envelope(nested=[[{}]]), None), (envelope(nested=[[{}]]) + "]]} x", "bad_envelope"),
     (envelope() + "}", "bad_envelope"), (envelope() + "," + envelope(), "bad_envelope"), ("NaN", "bad_envelope"), ("", "bad_envelope"),
     (None, "bad_envelope"), ("[]", "bad_envelope"), (envelope([{"gatewayID": "g"}, 5]), None), (envelope([5, {"gatewayID": "g"}]), "missing_gateway"),
     (envelope([]), "missing_gateway"), (envelope(rxInfo=5), "missing_gateway"), (envelope(txInfo=5), "missing_radio_params"),
