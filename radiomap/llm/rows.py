@@ -30,6 +30,22 @@ def unpacked(df: DataFrame, added: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(ROW)[n].alias(n) for n in names], *added)
 
 
+#: The column that holds what an operator neither reads nor changes.
+ASIDE = "set_aside"
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others inside one, so that no column that an operator adds can take their place."""
+    others = [docs[quoted(c)] for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias(ASIDE))
+
+
+def put_back(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of a table whose others were :func:`set_aside`."""
+    inside = {f.name for f in df.schema[ASIDE].dataType.fields}
+    return df.select(*[F.col(ASIDE)[c].alias(c) if c in inside else c for c in columns])
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
