@@ -13,14 +13,18 @@ def cell_polygons(cells: DataFrame, step: float = STEP, lat_ratio: float = LAT_R
 
     The ring runs NE, NW, SW, SE and, as GeoJSON requires, back to NE.
     """
+    return cells.select(F.col("geo_id").alias("id"), "gateway_id", cell_ring(step, lat_ratio, close_ring).alias("coordinates"))
+
+
+def cell_ring(step: float = STEP, lat_ratio: float = LAT_RATIO, close_ring: bool = True) -> Column:
+    """The corners of a cell around its centre ``lon_mod, lat_mod``."""
     hx, hy = step / 2, step * lat_ratio / 2
     lon, lat = F.col("lon_mod"), F.col("lat_mod")
     ne = F.array(lon + F.lit(hx), lat + F.lit(hy))
     nw = F.array(lon - F.lit(hx), lat + F.lit(hy))
     sw = F.array(lon - F.lit(hx), lat - F.lit(hy))
     se = F.array(lon + F.lit(hx), lat - F.lit(hy))
-    ring = F.array(ne, nw, sw, se, ne) if close_ring else F.array(ne, nw, sw, se)
-    return cells.select(F.col("geo_id").alias("id"), "gateway_id", ring.alias("coordinates"))
+    return F.array(ne, nw, sw, se, ne) if close_ring else F.array(ne, nw, sw, se)
 
 
 def cell_feature_json(polygons: DataFrame) -> Column:
@@ -54,6 +58,27 @@ def feature_collection(features: DataFrame, feature: str = "feature", order: str
     )
 
 
+#: Cells along each side of a map tile.
+TILE = 50
+
+
+def map_tiles(cells: DataFrame, step: float, lat_ratio: float = LAT_RATIO, side: int = TILE) -> DataFrame:
+    """One GeoJSON document per block of ``side`` by ``side`` grid cells that holds any: ``tile_y, tile_x, geojson``.
+
+    A document has at most ``side * side`` features, ordered by cell, so a browser can load it and no task has to hold more, however
+    large the map is.
+    """
+    feature = F.to_json(F.struct(
+        F.lit("Feature").alias("type"), F.concat_ws(":", "iy", "ix").alias("id"), F.struct("rssi", "sample_size").alias("properties"),
+        F.struct(F.lit("Polygon").alias("type"), F.array(cell_ring(step, lat_ratio)).alias("coordinates")).alias("geometry"),
+    ), {"ignoreNullFields": "false"})
+    tile = [F.floor(F.col(axis) / side).alias(f"tile_{axis[1]}") for axis in ("iy", "ix")]
+    features = F.array_sort(F.collect_list(F.struct("iy", "ix", feature.alias("feature"))))
+    body = F.array_join(F.transform(features, lambda f: f["feature"]), ",")
+    document = F.concat(F.lit('{"type":"FeatureCollection","features":['), body, F.lit("]}"))
+    return cells.groupBy(*tile).agg(document.alias("geojson"))
+
+
 def capped_color(value: Column, cmax: float) -> Column:
     """The value, capped from above at ``cmax``; NULL stays NULL."""
     return F.when(value > F.lit(cmax), F.lit(cmax)).otherwise(value)

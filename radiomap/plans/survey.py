@@ -15,7 +15,7 @@ from radiomap.operators import gateways as gw
 from radiomap.operators import grid, layers
 from radiomap.session import run_folder
 from radiomap.sources.export_csv import load_export_readings as parse_export_lines
-from radiomap.sources.geojson import read_geojson, write_geojson
+from radiomap.sources.geojson import read_geojson, read_tiles, write_geojson, write_tiles
 from radiomap.sources.tables import read_table
 
 
@@ -92,6 +92,12 @@ def fine_coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.fine_grid(load_export_readings(spark, data_dir))
 
 
+def coverage_map_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the fine grid as map tiles, one GeoJSON document each; return the features of the written documents."""
+    tiles = layers.map_tiles(fine_coverage_grid(spark, data_dir), grid.STEP / 10)
+    return read_tiles(spark, write_tiles(tiles, output or f"{run_folder(spark, 'map')}/tiles"))
+
+
 def gateway_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of study-area readings per gateway."""
     return gw.gateway_counts(filter_study_area(spark, data_dir))

@@ -10,7 +10,7 @@ they are stored and never gathered by file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radiomap.functions.values import strip_blanks, to_double, to_integral
@@ -130,22 +130,27 @@ def load_export_readings(lines: DataFrame, required=REQUIRED_COLUMNS, check: boo
     )
 
 
-def read_csv_lines(spark, path: str) -> "DataFrame":
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """CSV files under ``path`` as export lines ``(file_name, line_no, line)``.
 
-    Each file is read whole by one task (``wholetext``) and split into
-    numbered lines there, so line numbers follow the file; the files
-    themselves are spread over the cluster.  One export file must fit in a
-    task's memory.
+    A large file is read by many tasks, a block each.  Blocks don't know how many lines lie before them, so the lines are first
+    written with their block and their place in it; a small table of line counts then gives every block its offset.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
+    # Names arrive in URL form, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        name.alias("file_name"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        # Rises by one from line to line within a block.
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
     )
-    return files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("_k", "line")
-    ).select("file_name", (F.col("_k") + 1).cast("int").alias("line_no"), "line")
+    lines = saved(lines, "export-lines")
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = saved(blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))), "export-blocks")
+    number = F.col("_offset") + F.col("_id") - F.col("_first") + 1
+    return lines.join(offsets, ["_file", "_block"]).select("file_name", number.cast("int").alias("line_no"), "line")
 
 
-def read_readings_csv(spark, path: str, required=REQUIRED_COLUMNS) -> "DataFrame":
+def read_readings_csv(spark: SparkSession, path: str, required=REQUIRED_COLUMNS) -> DataFrame:
     """Typed readings from CSV export files on disk, found by header name."""
     return load_export_readings(read_csv_lines(spark, path), required)

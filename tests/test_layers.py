@@ -133,3 +133,55 @@ def test_first_gateway_by_time_breaks_ties(spark):
                  for r in coverage_grid(df, F.struct("time", "frame_id")).collect()}
     assert by_time == by_struct
     assert sorted(v[0] for v in by_time.values()) == ["gw-c", "gw-x"]
+
+
+def test_map_tiles_hold_every_cell_once(spark, odd, scratch):
+    import json
+    import os
+
+    from radiomap.plans import survey
+
+    got = {(r.iy, r.ix): r for r in survey.coverage_map_tiles(spark, odd, f"{scratch}/tiles").collect()}
+    cells = survey.fine_coverage_grid(spark, odd).collect()
+    assert len(got) == len(cells)
+    for c in cells:
+        r, x, y = got[c.iy, c.ix], (c.lon_mod - 0.00075, c.lon_mod + 0.00075), (c.lat_mod - 0.000375, c.lat_mod + 0.000375)
+        assert (r.tile_y, r.tile_x, r.rssi, r.sample_size) == (c.iy // 50, c.ix // 50, c.rssi, c.sample_size)
+        assert r.ring == [[x[1], y[1]], [x[0], y[1]], [x[0], y[0]], [x[1], y[0]], [x[1], y[1]]]
+    folders = {(r.tile_y, r.tile_x) for r in got.values()}
+    for y, x in folders:
+        folder = f"{scratch}/tiles/tile_y={y}/tile_x={x}"
+        (name,) = [n for n in os.listdir(folder) if n.startswith("part")]
+        with open(f"{folder}/{name}", encoding="utf-8") as file:
+            document = json.load(file)
+        order = [tuple(map(int, f["id"].split(":"))) for f in document["features"]]
+        assert document["type"] == "FeatureCollection" and order == sorted(order) and len(order) <= 2500
+
+
+def test_tiles_below_zero(spark):
+    from radiomap.operators.layers import map_tiles
+
+    cells = spark.createDataFrame([(-1, -50, 0.0, 0.0, None, 0), (0, -51, 0.0, 0.0, 1.0, 2)], "iy long, ix long, lat_mod double, lon_mod double, rssi double, sample_size long")
+    assert {(r.tile_y, r.tile_x) for r in map_tiles(cells, 0.0015).collect()} == {(-1, -1), (0, -2)}
+
+
+def test_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    """Two files that are cut into blocks; blank and long lines, and the last line without an end."""
+    import os
+
+    from radiomap.sources.export_csv import read_csv_lines
+
+    os.makedirs(f"{scratch}/csv")
+    lines = {name: [f"{name} {i} é" + "x" * (i % 97) if i % 11 else "" for i in range(n)] for name, n in (("big one.csv", 30_000), ("small.csv", 3))}
+    for name, text in lines.items():
+        with open(f"{scratch}/csv/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write("\r\n".join([*text, "end"]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert spark.read.text(f"{scratch}/csv").rdd.getNumPartitions() > 10
+        got = read_csv_lines(spark, f"{scratch}/csv").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(name, i + 1): line for name, text in lines.items() for i, line in enumerate([*[t + "\r" for t in text], "end"])}
+    assert {(r.file_name, r.line_no): r.line for r in got} == want and len(got) == len(want)
