@@ -219,30 +219,36 @@ def area_by_band(raster: DataFrame, bands: Bands) -> DataFrame:
     )
 
 
-def _clip(poly: list[tuple[float, float, float]], level: float, keep_above: bool) -> list[tuple[float, float, float]]:
-    """Clip a polygon with linear z to z >= level (or z <= level)."""
-    out = []
-    n = len(poly)
-    for k in range(n):
-        p, q = poly[k], poly[(k + 1) % n]
-        pin = p[2] >= level if keep_above else p[2] <= level
-        qin = q[2] >= level if keep_above else q[2] <= level
-        if pin:
-            out.append(p)
-        if pin != qin:
-            # Crossings are computed from the endpoint with the smaller
-            # (y, x), so neighbouring triangles produce identical vertices.
-            a, b = (p, q) if (p[1], p[0]) <= (q[1], q[0]) else (q, p)
-            t = (level - a[2]) / (b[2] - a[2])
-            out.append((a[0] + t * (b[0] - a[0]), a[1] + t * (b[1] - a[1]), level))
-    return out
-
-
-def band_pieces(raster: DataFrame, bands: Bands, digits: int | None = None) -> DataFrame:
+def _clip(df: DataFrame, level: str, keep_above: bool) -> DataFrame:
+    """Clip the polygon ``poly``, whose z is linear, to z >= ``level`` (or z <= ``level``).
+
+    The one-row generator keeps Spark from clipping again wherever the result is used.
+    """
+    border = F.col(level)
+    # Each corner with the next one; the last is followed by the first.
+    following = F.concat(F.slice("poly", F.lit(2), F.size("poly")), F.slice("poly", 1, 1))
+    inside = lambda p: p["z"] >= border if keep_above else p["z"] <= border
+
+    def crossing(p: Column, q: Column) -> Column:
+        # Computed from the endpoint with the smaller (y, x), so neighbouring triangles produce identical vertices.
+        ordered = F.struct(p["y"], p["x"]) <= F.struct(q["y"], q["x"])
+        at = lambda axis, first: F.when(ordered == F.lit(first), p[axis]).otherwise(q[axis])
+        t = (border - at("z", True)) / (at("z", False) - at("z", True))
+        move = lambda axis: at(axis, True) + t * (at(axis, False) - at(axis, True))
+        return F.struct(move("x").alias("x"), move("y").alias("y"), border.alias("z"))
+
+    def kept(edge: Column) -> Column:
+        p, q = edge["p"], edge["q"]
+        return F.array(F.when(inside(p), p), F.when(inside(p) != inside(q), crossing(p, q)))
+
+    corners = F.array_compact(F.flatten(F.transform(F.arrays_zip(F.col("poly").alias("p"), following.alias("q")), kept)))
+    return df.select(*[c for c in df.columns if c != "poly"], F.explode(F.array(corners)).alias("poly"))
+
+
+def band_pieces(raster: DataFrame, bands: Bands) -> DataFrame:
     """Convex pieces of each triangle within each band: ``(band, ring)``.
 
-    A piece has at most five vertices.  Coordinates are exact unless
-    ``digits`` is given; pieces that collapse are dropped.
+    A piece has at most five vertices, with exact coordinates; pieces that collapse are dropped.
     """
     tri = triangles(quads(raster)).withColumns(
         {"_lo": _zmin("az", "bz", "cz"), "_hi": _zmax("az", "bz", "cz")}
@@ -250,31 +256,17 @@ def band_pieces(raster: DataFrame, bands: Bands, digits: int | None = None) -> D
     tri = tri.withColumns({"_first": band_of(F.col("_lo"), bands), "_last": band_of(F.col("_hi"), bands)})
     tri = tri.withColumn("band", F.explode(F.sequence("_first", "_last")))
     # The outer bands of a triangle take all that is left, so its pieces always fill it.
-    tri = tri.withColumns({
-        "lower": F.when(F.col("band") > F.col("_first"), band_lower(F.col("band"), bands)).otherwise(F.lit(float("-inf"))),
-        "upper": F.when(F.col("band") < F.col("_last"), band_upper(F.col("band"), bands)).otherwise(F.lit(float("inf"))),
-    })
-    cols = ["band", "lower", "upper", "ax", "ay", "az", "bx", "by", "bz", "cx", "cy", "cz"]
-
-    def clip_batches(batches):
-        for pdf in batches:
-            rings, keep = [], []
-            for r in pdf.itertuples(index=False):
-                poly = [(r.ax, r.ay, r.az), (r.bx, r.by, r.bz), (r.cx, r.cy, r.cz)]
-                poly = _clip(_clip(poly, r.lower, True), r.upper, False)
-                pts = []
-                for x, y, _ in poly:
-                    pt = [float(x), float(y)] if digits is None else [round(float(x), digits), round(float(y), digits)]
-                    if not pts or pts[-1] != pt:
-                        pts.append(pt)
-                if len(pts) > 1 and pts[0] == pts[-1]:
-                    pts.pop()
-                if len(pts) >= 3:
-                    rings.append(pts + [pts[0]])
-                    keep.append(int(r.band))
-            yield pd.DataFrame({"band": pd.Series(keep, dtype="int32"), "ring": rings})
-
-    return tri.select(*cols).mapInPandas(clip_batches, "band int, ring array<array<double>>")
+    lower = F.when(F.col("band") > F.col("_first"), band_lower(F.col("band"), bands)).otherwise(F.lit(float("-inf")))
+    upper = F.when(F.col("band") < F.col("_last"), band_upper(F.col("band"), bands)).otherwise(F.lit(float("inf")))
+    poly = F.array(*[F.struct(*[F.col(corner + axis).cast("double").alias(axis) for axis in "xyz"]) for corner in "abc"])
+    tri = tri.select("band", lower.alias("lower"), upper.alias("upper"), poly.alias("poly"))
+    pieces = _clip(_clip(tri, "lower", True), "upper", False)
+    points = F.transform("poly", lambda p: F.array(p["x"], p["y"]))
+    before = F.concat(F.slice(points, -1, 1), F.slice(points, F.lit(1), F.size("poly") - 1))
+    # Of equal neighbours, the last and the first included, one stays.
+    distinct = F.filter(F.arrays_zip(points.alias("p"), before.alias("q")), lambda e: e["p"] != e["q"])
+    pieces = pieces.where(F.size("poly") > 2).select("band", F.explode(F.array(F.transform(distinct, lambda e: e["p"]))).alias("ring"))
+    return pieces.where(F.size("ring") > 2).select(F.col("band").cast("int"), F.concat("ring", F.slice("ring", 1, 1)).alias("ring"))
 
 
 def jet_color(level: Column) -> Column:
@@ -376,16 +368,16 @@ def dissolve(pieces: DataFrame, digits: int = 3) -> DataFrame:
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
         band = int(pdf["band"].iloc[0])
         edges = [((float(a[0]), float(a[1])), (float(b[0]), float(b[1]))) for a, b in zip(pdf["a"], pdf["b"])]
-        exact = [r for r in _chain(edges) if abs(_ring_area(r)) > 0]
-        rings = [q for q in (_rounded(r, digits) for r in exact) if q and abs(_ring_area(q)) > 0]
-        shells = [r for r in rings if _ring_area(r) > 0]
-        holes = [r for r in rings if _ring_area(r) < 0]
+        rings = [r for r in _chain(edges) if abs(_ring_area(r)) > 0]
+        shells = sorted((r for r in rings if _ring_area(r) > 0), key=_ring_area)
         polygons = [[s] for s in shells]
-        for h in holes:
-            owners = [k for k, s in enumerate(shells) if _contains(s, h[0])]
-            if owners:
-                best = min(owners, key=lambda k: _ring_area(shells[k]))
-                polygons[best].append(h)
+        for hole in (r for r in rings if _ring_area(r) < 0):
+            # Rings can touch at corners, but never share an edge: the middle of an edge lies clearly inside or outside.
+            middle = [(hole[0][axis] + hole[1][axis]) / 2 for axis in (0, 1)]
+            polygons[min(k for k, s in enumerate(shells) if _contains(s, middle))].append(hole)
+        rounded = [[_rounded(r, digits) for r in polygon] for polygon in polygons]
+        # A ring that collapses in rounding has no area left; with a shell go the holes inside it.
+        polygons = [[r for r in polygon if r and _ring_area(r)] for polygon in rounded if polygon[0] and _ring_area(polygon[0])]
         return pd.DataFrame({"band": [band], "coordinates": [polygons]})
 
     schema = "band int, coordinates array<array<array<array<double>>>>"
