@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from radiomap.operators import routing
 from radiomap.operators.uplinks import READING_COLUMNS, READING_TYPES, accepted, classify_uplinks, rejected
 from radiomap.session import run_folder
-from radiomap.sources.export_csv import clean_line
 from radiomap.sources.messages import write_messages
 from radiomap.sources.store import append_new, with_date
 from radiomap.sources.tables import read_table, table_path

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiomap.operators import gateways as gw
-from radiomap.operators import grid, layers, timeseries
+from radiomap.operators import grid, timeseries
 from radiomap.plans.survey import cell_collection
 from radiomap.session import run_folder
 from radiomap.sources.geojson import write_geojson
