@@ -2,7 +2,8 @@
 
 The filters hold, for each repeated pair of words, one entry for every power of two that its count reaches. Scoring probes
 level after level until one is missing, which gives the count up to a factor of two, and mixes the pair's probability
-with the word's own.
+with the word's own. What a word's seen successors take is missing from all words that follow it, so the probabilities of all
+next words add up to 1, but for pairs that a filter reports by mistake.
 
 All words and pairs that occur ``LEAST`` times are in the model. They are dealt by hash into parts of about ``PART`` entries, so
 a larger corpus has more parts, not larger ones. Tasks look up many texts in one part after another and hold one part at a time.
@@ -29,13 +30,15 @@ BITS_PER_ENTRY = 12
 PROBES = 8
 #: How much of a word's seen continuations is believed; the rest goes to the words' own probabilities.
 TRUST = 0.5
+#: From a power of two about half-way to the next.
+HALFWAY = 1.4
 #: The token that ends every text.
 END = np.uint64(0x5EED5EED5EED5EED)
 #: Tokens counted inside a task before they are passed on.
 FLUSH = 1 << 22
 #: Tokens looked up together, about.
 LOOKED_UP = 1 << 20
-#: The bits of a pair's key that tell its first word. A key with no others stands for all pairs of that word.
+#: The bits of a pair's key that tell its first word.
 FIRST = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -93,17 +96,18 @@ def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (before & FIRST) | (words >> np.uint64(32))
 
 
-class CountTable:
-    """Exact counts of keys."""
+class WordTable:
+    """Exact counts of words, and how often repeated pairs begin with them, as a share of the count."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, shares: np.ndarray):
         order = np.argsort(keys)
-        self.keys, self.n = keys[order], counts[order]
+        self.keys, self.n = keys[order], counts[order].astype(np.min_scalar_type(counts.max()))
+        self.shares = np.minimum(shares[order], np.finfo(np.float16).max).astype(np.float16)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key; 0 for keys that are not there."""
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Two rows: the count and the share of each word; 0 for words that are not there."""
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.n[at], 0)
+        return np.where(self.keys[at] == keys, [self.n[at].astype(float), self.shares[at].astype(float)], 0.0)
 
 
 class CountFilter:
@@ -124,29 +128,29 @@ class CountFilter:
         for i in range(PROBES):
             yield ((a + np.uint64(i) * b) % np.uint64(self.size)).astype(np.int64)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key, half-way between two powers of two; 0 for keys that are not there."""
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """One row: the count of each key, half-way between two powers of two; 0 for keys that are not there."""
         found, left, level = np.zeros(len(keys)), np.arange(len(keys)), 0
         while len(left):
             there = np.ones(len(left), bool)
             for places in self._places(keys[left], level):
                 there &= (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
             left = left[there]
-            found[left] = LEAST * 2.0**level * 1.4
+            found[left] = LEAST * 2.0**level * HALFWAY
             level += 1
-        return found
+        return found[None]
 
 
 def _sent_parts(counts: DataFrame, kind: type) -> list:
-    """The rows ``h, n`` as broadcast tables of the given kind, dealt by hash; None for a part without rows.
+    """Rows of ``h`` and its values as broadcast tables of the given kind, dealt by hash; None for a part without rows.
 
     Parts are built in tasks and pass through the driver one by one.
     """
-    n_parts = 1 << (counts.count() // PART).bit_length()
+    n_parts, columns = 1 << (counts.count() // PART).bit_length(), counts.columns
 
     def built(rows: pa.Table) -> pa.Table:
-        keys, n = (rows.column(c).to_numpy() for c in ("h", "n"))
-        return pa.table({"part": rows.column("part")[:1], "data": pa.array([pickle.dumps(kind(keys.view(np.uint64), n))], pa.binary())})
+        keys, *values = (rows.column(c).to_numpy() for c in columns)
+        return pa.table({"part": rows.column("part")[:1], "data": pa.array([pickle.dumps(kind(keys.view(np.uint64), *values))], pa.binary())})
 
     part = F.col("h").bitwiseXOR(F.shiftrightunsigned("h", 32)).bitwiseAND(F.lit(n_parts - 1).cast("long"))
     parts = [None] * n_parts
@@ -155,28 +159,28 @@ def _sent_parts(counts: DataFrame, kind: type) -> list:
     return parts
 
 
-def _looked_up(keys: np.ndarray, parts: list) -> np.ndarray:
-    """The count of each key, from the part that it belongs to."""
+def _looked_up(keys: np.ndarray, parts: list, n_values: int) -> np.ndarray:
+    """The values of each key, one row for each value, from the part that the key belongs to."""
     keys, place = np.unique(keys, return_inverse=True)
     part = (keys ^ (keys >> np.uint64(32))) & np.uint64(len(parts) - 1)
     order = np.argsort(part, kind="stable")
     ends = np.searchsorted(part[order], np.arange(len(parts) + 1, dtype=np.uint64))
-    found = np.zeros(len(keys))
+    found = np.zeros((n_values, len(keys)))
     for i, sent in enumerate(parts):
         at = order[ends[i] : ends[i + 1]]
         if sent is not None and len(at):
-            found[at] = sent.value.counts(keys[at])
+            found[:, at] = sent.value.look_up(keys[at])
             if "_path" in vars(sent):
                 # A worker would keep every part that it has read; it can read this one again from its file.
                 vars(sent).pop("_value", None)
-    return found[place]
+    return found[:, place]
 
 
 def text_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, one per document.
 
     The model learns from the texts whose key is not held out, and scores all. ``base_score`` is the log10 probability under
-    word counts with one added to each; ``score`` is that of the pair model. A null text counts as empty and has only its
+    word counts with one added to each; ``score`` is that under the pair model. A null text counts as empty and has only its
     end. Rows without a key are left out; repeated rows give repeated results. An empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -184,31 +188,34 @@ def text_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     total = lambda df: df.groupBy("h").agg(F.sum("n").alias("n"))
     words = cut_lineage(total(texts.mapInArrow(lambda batches: _counted(batches, lambda tokens, rows, train: tokens[train]), "h long, n long")))
     n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    word_parts = _sent_parts(words.where(F.col("n") >= LEAST), CountTable)
 
     def training_pairs(tokens, rows, train):
         at = np.flatnonzero((rows[1:] == rows[:-1]) & train[1:]) + 1
         return _pair_keys(tokens[at - 1], tokens[at])
 
     pairs = cut_lineage(total(texts.mapInArrow(lambda batches: _counted(batches, training_pairs), "h long, n long")).where(F.col("n") >= LEAST))
-    # What the kept pairs of each first word add up to is stored like a pair of its own.
-    firsts = total(pairs.select(F.col("h").bitwiseAND(F.lit(int(FIRST.view(np.int64)))).alias("h"), "n"))
-    pair_parts = _sent_parts(pairs.union(firsts), CountFilter)
+    # What a filter will say of each pair, added up for the pairs that begin alike.
+    filtered = F.pow(F.lit(2.0), F.length(F.bin(F.floor(F.col("n") / LEAST))) - 1) * LEAST * HALFWAY
+    first = lambda h: F.col(h).bitwiseAND(F.lit(int(FIRST.view(np.int64))))
+    firsts = pairs.groupBy(first("h").alias("first")).agg(F.sum(filtered).alias("followed"))
+    common = words.where(F.col("n") >= LEAST).join(firsts, first("h") == F.col("first"), "left")
+    word_parts = _sent_parts(common.select("h", "n", (F.coalesce("followed", F.lit(0.0)) / F.col("n")).alias("share")), WordTable)
+    pair_parts = _sent_parts(pairs, CountFilter)
     every = float(n_train + n_words + 1)
 
     def score(batches):
         for ids, tokens, rows in _gathered(batches):
             n = len(ids)
-            counts = _looked_up(tokens, word_parts)
+            counts, shares = _looked_up(tokens, word_parts, 2)
             known = counts > 0
             add = lambda at, x: np.bincount(rows[at], weights=x, minlength=n).astype(float)
             own = counts[known] + 1.0
-            at = np.flatnonzero(known[1:] & known[:-1] & (rows[1:] == rows[:-1])) + 1
-            both = _pair_keys(tokens[at - 1], tokens[at])
-            before = counts[at - 1]
-            kept, seen = np.minimum(_looked_up(np.concatenate([both & FIRST, both]), pair_parts).reshape(2, -1) / before, 1.0)
-            word = (counts[at] + 1.0) / every
-            gain = np.log10((TRUST * seen + (1 - TRUST * kept) * word) / word)
+            at = np.flatnonzero(known[:-1] & (rows[1:] == rows[:-1])) + 1
+            share, both = shares[at - 1], known[at]
+            pair = np.zeros(len(at))
+            pair[both] = _looked_up(_pair_keys(tokens[at - 1], tokens[at])[both], pair_parts, 1)[0]
+            seen = pair / (counts[at - 1] * np.maximum(share, 1.0))
+            gain = np.log10(TRUST * seen * every / (counts[at] + 1.0) + 1 - TRUST * np.minimum(share, 1.0))
             # Words that occur once have no repeated pairs; their counts are joined afterwards.
             others = np.split(tokens[~known].view(np.int64), np.searchsorted(rows[~known], np.arange(1, n)))
             yield pa.record_batch({
