@@ -6,6 +6,9 @@ searched, around that piece, by a pattern that allows ``k`` errors.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -20,6 +23,19 @@ NOTICES = {
     "redistribution and use in source and binary forms": "bsd",
     "licensed under the gnu general public license": "gpl",
     "licensed under cc by nc 4 0": "cc-by-nc",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "subject to the terms of the mozilla public license": "mpl",
+    "under the terms of the eclipse public license": "epl",
+    "boost software license version 1 0": "bsl-1.0",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "the origin of this software must not be misrepresented": "zlib",
+    "licensed under a creative commons attribution": "cc-by",
+    "licensed under the creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
 }
 #: One error is allowed for so many signs.
 SIGNS_PER_ERROR = 10
@@ -56,12 +72,14 @@ def scan(text: str | None, notices: list[Notice]) -> dict:
     """Counts, labels and places of the notices in one text; places are words, from 0."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_WORD_SIGNS).split()
     line = b" %b " % b" ".join(words)
+    blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+    blanks_before = lambda at: int(np.searchsorted(blanks, at))
     places, labels, score, spans = [], set(), 0.0, []
     for phrase, label in PHRASES.items():
         wanted = b" %b " % phrase.encode()
         hit = line.find(wanted)
         while hit >= 0:
-            places.append(line.count(b" ", 0, hit))
+            places.append(blanks_before(hit))
             labels.add(label)
             spans.append((places[-1], places[-1] + phrase.count(" ") + 1, label))
             score = 1.0
@@ -71,8 +89,8 @@ def scan(text: str | None, notices: list[Notice]) -> dict:
         for start, end, errors in notice.find(line):
             labels.add(notice.label)
             score = max(score, 1 - errors / notice.size)
-            first = max(line.count(b" ", 0, start + 1) - 1, 0)
-            spans.append((first, max(first + 1, line.count(b" ", 0, end)), notice.label))
+            first = max(blanks_before(start + 1) - 1, 0)
+            spans.append((first, max(first + 1, blanks_before(end)), notice.label))
     return {
         "n_words": len(words), "n_base": len(places), "first_word": min(places, default=None), "last_word": max(places, default=None),
         "base_labels": base, "labels": ",".join(sorted(labels)), "score": score,
@@ -87,14 +105,16 @@ SCHEMA = pa.schema([
 ])
 
 
-def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text", known: Mapping[str, str] = NOTICES) -> DataFrame:
     """One row per document with its phrases, notices and their places. Null texts count as empty; repeated rows give repeated results.
 
+    ``known`` maps the words of each notice, in lower case with one blank between, to its label.
+
     ``n_base, first_word, last_word, base_labels`` are about the exact phrases; ``labels, score, spans`` hold the notices as
     well. ``score`` is 1 for an exact phrase, else the share of a notice's signs that are right, else 0.
     """
     def look(batches):
-        notices = [Notice(words, label) for words, label in NOTICES.items()]
+        notices = [Notice(words, label) for words, label in known.items()]
         for batch in batches:
             rows = [{"doc_id": i} | scan(t.as_py(), notices) for i, t in zip(batch.column("id").to_pylist(), batch.column("text"))]
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
