@@ -9,6 +9,7 @@ then grows at both ends for as long as the two texts agree.
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiomap.llm.hashing import span_hashes, text_blocks
-from radiomap.llm.rows import packed, settled, unpacked
+from radiomap.llm.rows import packed, unpacked
 from radiomap.session import cut_lineage
 
 GEAR = np.random.default_rng(7).integers(0, 2**16, 256, dtype=np.uint16)
 #: Bytes that the gear hash covers.
 REACH = 16
-#: A border's hash is the least among so many on either side, which makes chunks of about 30 bytes.
-NEIGHBOURS = 15
+#: A border's hash is the least among so many on either side, which makes chunks of about 47 bytes.
+NEIGHBOURS = 23
 #: Bytes compared beyond each end of a run of shared chunks. The next chunk is not shared, and hardly any is as long as this.
-BEYOND = 128
+BEYOND = 192
 #: Words that a repeated passage has at least.
 LEAST_WORDS = 40
 #: No border falls where the hash has this value.
@@ -45,9 +46,9 @@ def borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         np.minimum(least[step:], gear[:-step], out=least[step:])
         np.minimum(least[:-step], gear[step:], out=least[:-step])
     at = np.flatnonzero((gear == least) & (gear != NOWHERE)) + 1
-    # Borders are closer than this only where a few signs repeat. One in about 32 bytes stays, counted from the first.
+    # Borders are closer than this only where a few signs repeat. One in about 48 bytes stays, counted from the first.
     first = np.diff(at, prepend=-REACH) > NEIGHBOURS
-    step = (at - at[first][np.cumsum(first) - 1]) // 32
+    step = (at - at[first][np.cumsum(first) - 1]) // 48
     return np.union1d(at[first | (np.diff(step, prepend=-1) != 0)], offsets)
 
 
@@ -83,14 +84,30 @@ def agreeing(a: bytes, b: bytes) -> bytes:
 
 
 def surroundings(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``near`` for each place ``text_id, at, after`` of a text: the bytes before it, or those after it and the one before."""
+    """``near`` for each place ``text_id, at, after`` of a text: the bytes before it, or those after it and the one before.
+
+    Texts are compressed for their way to the places.
+    """
+    def squeeze(batches):
+        for batch in batches:
+            data = [zlib.compress(t or b"", 1) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.record_batch({"id": batch.column("id"), "data": pa.array(data, pa.binary())})
+
+    def look(batches):
+        for batch in batches:
+            found = []
+            for id, data, wanted in zip(*(batch.column(c).to_pylist() for c in ("id", "data", "places"))):
+                data = zlib.decompress(data)
+                for p in wanted:
+                    at = p["at"]
+                    found.append((id, at, p["after"], data[at - 1 : at + BEYOND] if p["after"] else data[max(at - BEYOND, 0) : at]))
+            if found:
+                kinds = {"text_id": pa.int64(), "at": pa.int32(), "after": pa.bool_(), "near": pa.binary()}
+                yield pa.record_batch({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), zip(*found))})
+
     wanted = places.distinct().groupBy("text_id").agg(F.collect_list(F.struct("at", "after")).alias("places"))
-    found = texts.join(wanted, F.col("id") == F.col("text_id")).select("text_id", "places", settled("data", F.encode("text", "UTF-8")))
-    near = lambda p: F.when(p["after"], F.substring("data", p["at"], F.lit(BEYOND + 1))).otherwise(
-        F.substring("data", F.greatest(p["at"] - BEYOND, F.lit(0)) + 1, F.least(p["at"], F.lit(BEYOND)))
-    )
-    found = found.select("text_id", F.explode(F.transform("places", lambda p: F.struct(p["at"].alias("at"), p["after"].alias("after"), near(p).alias("near")))).alias("p"))
-    return found.select("text_id", "p.*")
+    found = texts.mapInArrow(squeeze, "id long, data binary").join(wanted, F.col("id") == F.col("text_id"))
+    return found.select("id", "data", "places").mapInArrow(look, "text_id long, at int, after boolean, near binary")
 
 
 def grown(runs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -124,7 +141,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """Rows of ``doc_id, first_byte, end_byte, n_words, first_doc_id``: passages that a document with a smaller key has too.
 
     Offsets count UTF-8 bytes. A passage has ``LEAST_WORDS`` words and ends with the last whole word that both texts share
-    (up to 32 bytes earlier if it repeats one short line);
+    (up to 48 bytes earlier if it repeats one short line);
     ``first_doc_id`` is where its longest chunk comes from. The document with the smallest key keeps a passage and has no row
     for it. Null and empty texts, and rows without a key, have no passages; rows that share a key don't repeat each other.
     An empty table gives an empty result. Texts of any length are read whole.
