@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from radiomap.functions.values import to_double
 from radiomap.operators.grid import filter_bbox, with_grid_index
+from radiomap.session import cut_lineage
 
 #: One gateway's report. Numbers are read as text, since some arrive as JSON strings.
 RECEIVER = "gatewayID string, rssi string, location struct<latitude: string, longitude: string>"
@@ -128,3 +129,23 @@ def outages(readings: DataFrame, factor: float = 10.0) -> DataFrame:
     found = gaps.join(usual, "gateway_id").crossJoin(F.broadcast(latest)).withColumn("gap", F.coalesce("gap", length(F.col("latest"))))
     found = found.where(F.col("gap") > factor * F.col("usual"))
     return found.select("gateway_id", "silent_from", "silent_until", (F.col("gap") / 1e6).alias("seconds"))
+
+
+def essential_gateways(readings: DataFrame) -> DataFrame:
+    """The gateways in the order in which each adds the most readings to those that earlier ones hear.
+
+    ``readings`` has the distinct ``gateways`` of each.  Readings that the same gateways hear are counted together once; each rank
+    is then a sum over that small table, of which one row comes to the driver.  Ties go to the smaller id.  Gateways that
+    would add nothing have no row.
+    """
+    heard = readings.where(F.size("gateways") > 0).groupBy(F.array_sort("gateways").alias("gateways")).agg(F.count("*").alias("n"))
+    heard = cut_lineage(heard)
+    total = heard.agg(F.sum("n")).first()[0]
+    ranks, covered = [], 0
+    while covered < (total or 0):
+        left = heard.where(~F.arrays_overlap("gateways", F.array(*[F.lit(r[1]) for r in ranks]))) if ranks else heard
+        added = left.select(F.explode("gateways").alias("gateway_id"), "n").groupBy("gateway_id").agg(F.sum("n").alias("added"))
+        best = added.orderBy(F.desc("added"), "gateway_id").first()
+        covered += best.added
+        ranks.append((len(ranks) + 1, best.gateway_id, best.added, covered, covered / total))
+    return readings.sparkSession.createDataFrame(ranks, "rank int, gateway_id string, added long, covered long, share double")

@@ -26,3 +26,8 @@ def best_gateway_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a gateway was silent for more than ten times its usual gap."""
     return receptions.outages(receptions.with_gateways(uplink_receivers(spark, data_dir)))
+
+
+def essential_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many uplinks each gateway adds to those already covered, the most useful gateway first."""
+    return receptions.essential_gateways(receptions.with_gateways(uplink_receivers(spark, data_dir)))

@@ -10,6 +10,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from radiomap.operators import receptions
 from radiomap.operators.receptions import great_circle_km
 from radiomap.plans import gateways
 
@@ -115,3 +116,21 @@ def test_outages(spark, log, folder):
     got = gateways.gateway_outages(spark, folder).withColumns({c: F.unix_seconds(c) for c in ("silent_from", "silent_until")}).collect()
     assert {tuple(r) for r in got} == {(n, int(a.timestamp()), b and int(b.timestamp()), s) for n, a, b, s in want}
     assert Counter(b is None for _, _, b, _ in want) and len(want) >= len(times)
+
+
+def test_essential_gateways(spark, log, folder):
+    left = [{name for name, _ in reports} for *_, reports in log[0]]
+    total, covered, wanted = len(left), 0, []
+    while left:
+        counts = Counter(name for names in left for name in names)
+        added, name = min((-n, name) for name, n in counts.items())
+        covered -= added
+        wanted.append((len(wanted) + 1, name, -added, covered, covered / total))
+        left = [names for names in left if name not in names]
+    found = gateways.essential_gateways(spark, folder)
+    assert sorted(tuple(r) for r in found.collect()) == wanted and len(wanted) > 1
+
+
+def test_essential_gateways_without_readings(spark):
+    for rows in ([], [([],), (None,)]):
+        assert receptions.essential_gateways(spark.createDataFrame(rows, "gateways array<string>")).count() == 0
