@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import string
 import unicodedata
 from functools import lru_cache, partial
 
@@ -25,10 +26,17 @@ ENDINGS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 #: begins a piece, whatever came before.
 PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
+#: All before the last part, found from the end.
+BEFORE_LAST = re.compile(r".*[\S\x1c-\x1f](?=[^\S\x1c-\x1f])", re.DOTALL)
+
+#: Signs that begin a piece when they follow a letter.
+SIGNS = string.punctuation + string.digits
+
 #: Characters of the strings whose counts are remembered, at most, and how many of these strings are kept.
 SHORT, MOST_REMEMBERED = 32, 400_000
 
 
+@lru_cache(1 << 16)
 def kind_of(char: str) -> str:
     """``L`` for letters, ``N`` for numbers, ``Z`` for white space, ``P`` for everything else."""
     if char.isspace() and char not in "\x1c\x1d\x1e\x1f":
@@ -50,17 +58,28 @@ class State(dict):
 
 
 class Remembered(dict):
-    """Maps a string to its tokens."""
-
-    def __init__(self, machine: TokenCounter):
-        self.machine = machine
-
-    def __missing__(self, text: str) -> int:
-        count = self.machine.walk(text)
-        if len(text) <= SHORT:
+    """Maps a word to its tokens, those of the ``lead`` before it included."""
+
+    def __init__(self, machine: TokenCounter, lead: str = ""):
+        self.machine, self.lead = machine, lead
+
+    def __missing__(self, word: str) -> float:
+        if self.lead and not word.isalpha():
+            if not word or kind_of(word[-1]) == "Z":
+                # White space meets the next space, so the words cannot be counted one by one.
+                return math.inf
+            first, *others = PART.findall(self.lead + word)
+            if others:
+                return self[first[1:]] + sum(map(self.machine.remembered.__getitem__, others))
+        bare = word.rstrip(SIGNS)
+        if len(bare) < len(word) and bare[-1:].isalpha():
+            count = self[bare] + self.machine.remembered[word[len(bare):]]
+        else:
+            count = self.machine.walk(self.lead + word)
+        if len(word) <= SHORT:
             if len(self) >= MOST_REMEMBERED:
                 self.clear()
-            self[text] = count
+            self[word] = count
         return count
 
 
@@ -92,7 +111,7 @@ class TokenCounter:
         self.beginnings = {t[:n] for t in self.tokens for n in range(1, len(t))}
         self.added = re.compile("|".join(re.escape(t["content"]) for t in added) or r"(?!)")
         self.separate = lru_cache(MOST_STATES)(self.apart)
-        self.remembered = Remembered(self)
+        self.remembered, self.spaced = Remembered(self), Remembered(self, " ")
         self.states: dict[tuple, State] = {}
 
     def state(self, key: tuple) -> State:
@@ -107,7 +126,16 @@ class TokenCounter:
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
         sections = self.added.split(text)
-        return len(sections) - 1 + sum(sum(map(self.remembered.__getitem__, PART.findall(section))) for section in sections)
+        return len(sections) - 1 + sum(map(self.count_section, sections))
+
+    def count_section(self, text: str) -> int:
+        """Tokens of a text without added ones. Each space begins a part, unless it lies in a longer run of white space."""
+        first, *words = text.split(" ")
+        if not words or not first or kind_of(first[-1]) != "Z":
+            total = sum(map(self.spaced.__getitem__, words))
+            if total < math.inf:
+                return total + sum(map(self.remembered.__getitem__, PART.findall(first)))
+        return sum(map(self.remembered.__getitem__, PART.findall(text)))
 
     def walk(self, text: str) -> int:
         """Tokens of a text without added ones, by following the transitions."""
@@ -145,16 +173,16 @@ class TokenCounter:
 
         Exactly one token can end the piece: one that starts at a cut and that merging leaves beside the token before it.
         """
-        change = 0
+        change, tokens, beginnings = 0, self.tokens, self.beginnings
         for byte in map(ONE_BYTE.__getitem__, text.encode()):
             token, open_cuts = None, []
             for part, before, since in cuts:
                 part += byte
-                if token is None and part in self.tokens and (before is None or self.separate(before, part)):
+                if token is None and part in tokens and (before is None or self.separate(before, part)):
                     token, n = part, since + 1
-                if part in self.beginnings:
+                if part in beginnings:
                     open_cuts.append((part, before, since))
-            cuts = (*((part, before, since - n) for part, before, since in open_cuts), (b"", token, 0))
+            cuts = (*[(part, before, since - n) for part, before, since in open_cuts], (b"", token, 0))
             change += n
         return cuts, change
 
@@ -186,10 +214,11 @@ class TokenCounter:
         on the entry state; ``inner`` counts the tokens up to the last certain start, and ``tail`` leads to the exit state.
         Without such a start, all is ``head`` and ``inner`` is None.
         """
-        parts = PART.findall(chunk)
-        if len(parts) < 2:
+        last = BEFORE_LAST.match(chunk)
+        if last is None:
             return chunk, None, ""
-        return parts[0], self.count("".join(parts[1:-1])), parts[-1]
+        first = PART.match(chunk).end()
+        return chunk[:first], self.count(chunk[first : last.end()]), chunk[last.end() :]
 
     def compose(self, maps: list[tuple[str, int | None, str]]) -> int:
         """Tokens of the text whose chunks have these maps, in order."""

@@ -39,6 +39,18 @@ def test_transducer_counts_as_the_library(path, texts, expected):
         assert [machine.compose([machine.chunk_map(t[i : i + size]) for i in range(0, len(t), size)]) for t in texts] == expected
 
 
+def test_words_between_spaces(path, texts, expected):
+    """Lines of words count as the library counts them, and a word is worked out once, whatever signs follow it."""
+    with open(path, encoding="utf-8") as file:
+        machine = TokenCounter(file.read())
+    lines = [" ".join(texts[i : i + 5]) for i in range(0, len(texts), 5)] + [" a  b", "a \n b", "a\n b ", "it's, 'tis' x1 \tb\nc. d"]
+    assert [machine.count(t) for t in lines] == [len(e) for e in Tokenizer.from_file(path).encode_batch(lines, add_special_tokens=False)]
+    walked, walk = [], machine.walk
+    machine.walk = lambda text: walked.append(text) or walk(text)
+    machine.count("see gateways gateways, gateways. gateways!")
+    assert sum("gateways" in text for text in walked) == 1
+
+
 def test_counts_of_a_table(spark, path, texts, expected, monkeypatch):
     monkeypatch.setattr(token_counts, "CHUNK", 7)
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(None, None, "x"), (None, None, "x"), (-1, "", "x")]
