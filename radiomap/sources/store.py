@@ -15,7 +15,7 @@ import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radiomap.functions.text import with_decimal_text
@@ -107,10 +107,12 @@ def merge_files(spark: SparkSession, path: str, keys: list[str], rows_per_file:
     total = crowded.agg(F.sum("_files")).first()[0]
     if not total:
         return
-    rows = read_store(spark, path).join(crowded, partition)
-    rows = rows.withColumn("_file", F.pmod(F.xxhash64(*keys), F.col("_files")))
-    # Each file's rows meet in one task; sorted, they let readers skip row groups by key.
-    rows = rows.repartition(int(total), partition, "_file").sortWithinPartitions(partition, *keys).drop("_file", "_files")
+    # Files are numbered through all dates, in a table of one row per date.
+    numbered = crowded.withColumn("_first", F.sum("_files").over(Window.orderBy(partition)) - F.col("_files"))
+    rows = read_store(spark, path).join(numbered, partition)
+    rows = rows.withColumn("_file", (F.col("_first") + F.pmod(F.xxhash64(*keys), F.col("_files"))).cast("int"))
+    # Each file's rows meet in a task of their own; sorted, they let readers skip row groups by key.
+    rows = rows.repartitionById(int(total), "_file").sortWithinPartitions(partition, *keys).drop("_file", "_files", "_first")
     replace_dates(rows, path, crowded.select(partition), partition)
 
 

@@ -77,6 +77,21 @@ def test_merging_keeps_every_row(spark, crowded):
     assert rows(files.read_store(spark, crowded)) == sorted([*before, (99, "new", date(2026, 5, 1))])
 
 
+def test_each_merged_file_has_its_own_task(spark, scratch, monkeypatch):
+    days = spark.range(240).select(F.col("id").alias("key"), F.date_add(F.lit(date(2026, 5, 1)), (F.col("id") % 12).cast("int")).alias("date"))
+    for part in (days.where("key < 120"), days.where("key >= 120")):
+        part.coalesce(1).write.mode("append").partitionBy("date").parquet(f"{scratch}/store")
+    merged, replace = [], files.replace_dates
+    monkeypatch.setattr(files, "replace_dates", lambda df, *rest: merged.append(df) or replace(df, *rest))
+    files.merge_files(spark, f"{scratch}/store", ["key"], rows_per_file=19)
+    # 20 rows a date and at most 19 a file would make two files, no fewer than there are: nothing to gain.
+    assert merged == []
+    files.merge_files(spark, f"{scratch}/store", ["key"])
+    tasks = merged[0].groupBy(F.spark_partition_id()).agg(F.count_distinct("date").alias("dates")).collect()
+    assert [t.dates for t in tasks] == [1] * 12
+    assert layout(spark, f"{scratch}/store") == {day: (20, 1) for day in range(1, 13)}
+
+
 @pytest.mark.parametrize("step", ["commit", "replace_dates"])
 def test_merging_stopped_midway(spark, crowded, monkeypatch, step):
     before = rows(files.read_store(spark, crowded))
