@@ -11,11 +11,12 @@ then needs no more comparisons, so a large group of copies costs about as many c
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiomap.llm.components import connected
@@ -65,13 +66,13 @@ def shingle_frequencies(texts: DataFrame, k: int) -> np.ndarray:
                     inside[across[(across >= 0) & (across < len(shingles))]] = False
                 counts += np.bincount((shingles[inside] >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
         packed = np.minimum(counts, 65535).astype(np.uint16).reshape(parts, cells)
-        yield pa.record_batch({"part": pa.array(range(parts), pa.int32()), "counts": pa.array([p.tobytes() for p in packed], pa.binary())})
+        yield pa.record_batch({"part": pa.array(range(parts), pa.int32()), "counts": pa.array([zlib.compress(p.tobytes(), 1) for p in packed], pa.binary())})
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                counts = np.frombuffer(counts.as_buffer(), np.uint16)
+                counts = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint16)
                 sums[part] = sums.get(part, 0) + counts.astype(np.uint64)
         # One byte a cell is enough for an order: quarter powers of two.
         yield pa.record_batch({
@@ -131,7 +132,10 @@ def parity(s: np.ndarray, words: int) -> np.ndarray:
 
 
 def profiles(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """For each text: the size and digest of its set, its index keys, and bits that bound how much two sets differ."""
+    """For each text: the size and digest of its set, its index keys, and bits that bound how much two sets differ.
+
+    ``row`` is a number of its own for every row, also for those that share an id.
+    """
     spark = texts.sparkSession
     levels = spark.sparkContext.broadcast(shingle_frequencies(texts, k))
 
@@ -153,7 +157,8 @@ def profiles(texts: DataFrame, k: int, percent: int) -> DataFrame:
                 "parity": pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * PARITY_WORDS, pa.int32()), pa.array(np.concatenate([*parities, np.zeros(0, np.int64)]))),
             })
 
-    return cut_lineage(texts.mapInArrow(profile, "id long, n long, digest binary, keys array<long>, parity array<long>"))
+    found = texts.mapInArrow(profile, "id long, n long, digest binary, keys array<long>, parity array<long>")
+    return cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
 
 
 def with_bits(sets: DataFrame) -> DataFrame:
@@ -169,47 +174,50 @@ def may_link(percent: int) -> Column:
     return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
 
 
-def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough, by comparing the whole sets.
+def compared(pairs: DataFrame, texts: DataFrame, k: int, form: Callable[[np.ndarray], np.ndarray], similar: Callable[[np.ndarray, np.ndarray, int], bool]) -> DataFrame:
+    """The pairs ``a, b`` for which ``similar`` holds on the ``form`` of both sets and the sum of their sizes.
 
-    Sizes and parity bits first rule out most pairs: the sets differ in at least as many members as parities. Only texts in
-    the remaining pairs are hashed again; a filter of fixed size finds nearly only these, and the joins are exact.
+    Only texts in these pairs are hashed again; a filter of fixed size finds nearly only these, and the joins are exact.
     """
-    spark = texts.sparkSession
-    bits = with_bits(known.select("id", "n", "parity"))
-    side = lambda name: bits.select(*[F.col(c).alias(f"{c}_{name}") for c in bits.columns])
-    likely = pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b")).where(may_link(percent))
-    likely = cut_lineage(likely.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both")).distinct())
-    slots = likely.select(F.explode(F.array("a", "b")).alias("id")).select(F.pmod("id", F.lit(FILTER_BITS)).alias("slot"))
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.pmod("id", F.lit(FILTER_BITS)).alias("slot"))
     slots = slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toArrow()
     present = np.zeros(FILTER_BITS // 32, np.int64)
     present[slots.column("word").to_numpy()] = slots.column("bits").to_numpy()
-    present = spark.sparkContext.broadcast(present.astype(np.uint32))
+    present = texts.sparkSession.sparkContext.broadcast(present.astype(np.uint32))
 
-    def sets(batches):
+    def formed(batches):
         for batch in batches:
             slot = batch.column("id").to_numpy() % FILTER_BITS
             batch = batch.filter(pa.array((present.value[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1 == 1))
-            found = list(_sets(batch, k))
+            found = [(i, len(s), form(s).tobytes()) for i, s in _sets(batch, k)]
             yield pa.record_batch({
-                "id": batch.column("id").take(pa.array([i for i, _ in found], pa.int64())),
-                "wide": pa.array([parity(s, WIDE_PARITY_WORDS).tobytes() for _, s in found], pa.binary()),
-                "members": pa.array([s.tobytes() for _, s in found], pa.binary()),
+                "id": batch.column("id").take(pa.array([i for i, _, _ in found], pa.int64())),
+                "n": pa.array([n for _, n, _ in found], pa.int64()),
+                "set": pa.array([s for _, _, s in found], pa.binary()),
             })
 
-    members = cut_lineage(texts.mapInArrow(sets, "id long, wide binary, members binary"))
+    def compare(batches):
+        for batch in batches:
+            sides = zip(batch.column("set_a"), batch.column("set_b"), batch.column("both").to_pylist())
+            keep = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), both) for a, b, both in sides]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def compared(pairs: DataFrame, column: str, similar) -> DataFrame:
-        """The pairs for which ``similar`` holds on the two sides' numbers in ``column``."""
-        def compare(batches):
-            for batch in batches:
-                sides = zip(batch.column("of_a"), batch.column("of_b"), batch.column("both").to_pylist())
-                keep = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), both) for a, b, both in sides]
-                yield batch.select(["a", "b", "both"]).filter(pa.array(keep, pa.bool_()))
+    sets = cut_lineage(texts.mapInArrow(formed, "id long, n long, set binary"))
+    side = lambda name: sets.select(*[F.col(c).alias(f"{c}_{name}") for c in sets.columns])
+    full = pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b"))
+    return cut_lineage(full.select("a", "b", "set_a", "set_b", (F.col("n_a") + F.col("n_b")).alias("both")).mapInArrow(compare, "a long, b long"))
 
-        side = lambda name: members.select(F.col("id").alias(f"id_{name}"), F.col(column).alias(f"of_{name}"))
-        full = pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b"))
-        return cut_lineage(full.select("a", "b", "both", "of_a", "of_b").mapInArrow(compare, "a long, b long, both long"))
+
+def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets are similar enough, by comparing the whole sets.
+
+    Sizes and parity bits first rule out most pairs: the sets differ in at least as many members as parities. More parity bits
+    rule out most of the others, so whole sets, which are larger than their texts, are kept for few texts besides similar ones.
+    """
+    bits = with_bits(known.select("id", "n", "parity"))
+    side = lambda name: bits.select(*[F.col(c).alias(f"{c}_{name}") for c in bits.columns])
+    likely = pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b")).where(may_link(percent))
+    likely = cut_lineage(likely.select("a", "b").distinct())
 
     def may_be_similar(a, b, both):
         return (100 + percent) * int(np.bitwise_count(a ^ b).sum()) <= (100 - percent) * both
@@ -218,7 +226,8 @@ def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, k: int, perce
         common = len(np.intersect1d(a, b, assume_unique=True))
         return 100 * common >= percent * (both - common)
 
-    return compared(compared(likely, "wide", may_be_similar), "members", are_similar).select("a", "b")
+    likely = compared(likely, texts, k, lambda s: parity(s, WIDE_PARITY_WORDS), may_be_similar)
+    return compared(likely.distinct(), texts, k, lambda s: s, are_similar)
 
 
 def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,27 +240,26 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: s
     """
     texts = docs.select(docs[key].cast("long").alias("id"), docs[text].cast("string").alias("text")).where("id is not null")
     known = profiles(texts, k, percent)
-    classes = cut_lineage(known.where("n > 0").groupBy("digest").agg(F.min("id").alias("first_id")))
-    firsts = known.join(classes.withColumnRenamed("digest", "class"), (F.col("id") == F.col("first_id")) & (F.col("digest") == F.col("class")))
-    firsts = firsts.select("id", "n", "keys", "parity").dropDuplicates(["id"])
+    classes = cut_lineage(known.where("n > 0").groupBy(F.col("digest").alias("class")).agg(F.min(F.struct("id", "row")).alias("first")))
+    # Index keys are the bulk of what is known. Rows whose set another one stands for are dropped where they lie.
+    copies = known.join(classes, F.col("digest") == F.col("class")).where("row <> first.row").select("row")
+    firsts = without_keys(known.where("n > 0"), "row", copies).select("id", "n", "keys", "parity")
+    same_key = Window.partitionBy("index_key")
     postings = firsts.select("id", F.explode("keys").alias("index_key"))
-    lists = postings.groupBy("index_key").agg(F.min("id").alias("least"), F.count("*").alias("length")).where("length > 1")
-    shared = postings.join(lists.withColumnRenamed("index_key", "shared_key"), F.col("index_key") == F.col("shared_key"))
-    shared = cut_lineage(shared.select("index_key", "id", "least"))
+    shared = cut_lineage(postings.select("index_key", "id", F.min("id").over(same_key).alias("least"), F.max("id").over(same_key).alias("most")).where("least < most").drop("most"))
     links = verified(shared.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), firsts, texts, k, percent)
 
     # Keys whose texts are not all connected yet: the other pairs that they hold, between different groups.
     names = connected(links)
-    open_rows = shared.join(names, F.col("id") == F.col("node"), "left").select("index_key", "id", F.coalesce("component", "id").alias("name"))
-    mixed = open_rows.groupBy("index_key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select(F.col("index_key").alias("mixed_key"))
-    open_rows = open_rows.join(mixed, F.col("index_key") == F.col("mixed_key"), "left_semi")
-    open_rows = with_bits(open_rows.join(firsts.select(F.col("id").alias("set_id"), "n", "parity"), F.col("id") == F.col("set_id")).drop("set_id"))
+    open_rows = shared.select("index_key", "id").join(with_bits(firsts.select(F.col("id").alias("set_id"), "n", "parity")), F.col("id") == F.col("set_id"))
+    open_rows = open_rows.join(names, F.col("id") == F.col("node"), "left").withColumn("name", F.coalesce("component", "id")).drop("set_id", "node", "component")
+    open_rows = open_rows.withColumns({"low": F.min("name").over(same_key), "high": F.max("name").over(same_key)}).where("low < high").drop("low", "high")
     side = lambda name: open_rows.select(*[F.col(c).alias(f"{c}_{name}") for c in open_rows.columns])
     rest = side("a").join(side("b"), (F.col("index_key_a") == F.col("index_key_b")) & (F.col("name_a") < F.col("name_b")) & may_link(percent))
     more = verified(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), firsts, texts, k, percent)
     names = connected(links.unionAll(more))
 
-    classes = classes.join(names, F.col("first_id") == F.col("node"), "left").select(F.col("digest").alias("class"), F.coalesce("component", "first_id").alias("name"))
+    classes = classes.join(names, F.col("first.id") == F.col("node"), "left").select("class", F.coalesce("component", "first.id").alias("name"))
     return known.select("id", "n", "digest").join(classes, F.col("digest") == F.col("class"), "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("name", "id").alias("component_id"),
     )
